@@ -18,7 +18,7 @@ from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
 from playstar.plans.etl import SongplayEtl, restart_full_refresh
 from playstar.plans.model import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playstar.plans.star_reports import analyst_star_join, audit_star_keys, orphan_fact_keys
+from playstar.plans import star_reports
 from playstar.session import new_run_dir
 from playstar.sources import inventory as inv
 from playstar.sources.landing import Landing, read_landing_tables
@@ -169,15 +169,15 @@ def restart_after_failure(spark, folder, stop_after: str = "users"):
 # -- star reports ------------------------------------------------------------------------------
 
 def audit_primary_key(spark, folder):
-    return audit_star_keys(**_refreshed(spark, folder, "audit-keys"))
+    return star_reports.audit_star_keys(**_refreshed(spark, folder, "audit-keys"))
 
 
-def orphan_fact_keys_report(spark, folder):
-    return orphan_fact_keys(**_refreshed(spark, folder, "orphan-keys"))
+def orphan_fact_keys(spark, folder):
+    return star_reports.orphan_fact_keys(**_refreshed(spark, folder, "orphan-keys"))
 
 
 def star_join(spark, folder):
-    return analyst_star_join(**_refreshed(spark, folder, "star-join"))
+    return star_reports.analyst_star_join(**_refreshed(spark, folder, "star-join"))
 
 
 def time_dim_distinct(spark, folder):
@@ -357,5 +357,5 @@ def dedup_events(spark, folder):
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "Warehouse", "SongplayEtl", "Landing", "annotations",
     "an", "qa", "stg", "star", "inv", "new_run_dir", "read_landing_tables",
-    "restart_full_refresh", "analyst_star_join", "audit_star_keys", "orphan_fact_keys",
+    "restart_full_refresh", "star_reports",
     "ARTIST", "SONG", "SONGPLAY", "STAGING_EVENTS", "STAGING_SONGS", "TIME", "USERS")]

@@ -91,9 +91,10 @@ def rolling_7day_active_users(e: DataFrame) -> DataFrame:
 
 
 def weekly_retention_cohorts(e: DataFrame) -> DataFrame:
-    user_weeks = _signed_in(e).select(
-        "userId", F.date_trunc("week", epoch_ms_to_date("ts")).cast("date").alias("wk")
-    ).distinct()
+    d = epoch_ms_to_date("ts")
+    # The Monday on or before the date (dayofweek: Sunday = 1 ... Saturday = 7).
+    monday = F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)).cast("int"))
+    user_weeks = _signed_in(e).select("userId", monday.alias("wk")).distinct()
     cohort = user_weeks.groupBy("userId").agg(F.min("wk").alias("cohort_week"))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = user_weeks.join(cohort, "userId").select(

@@ -13,7 +13,8 @@ from importlib import resources
 
 # Shared definitions, in dependency order.
 SHARED = ["event_lines", "staging_events_src", "staging_events", "song_files",
-          "staging_songs_src", "staging_songs", "songplay_pairs"]
+          "staging_songs_src", "staging_songs", "songplay_pairs", "songplay_rows", "signed_in",
+          "song_dim", "build_users", "build_artist", "star_counts", "full_refresh"]
 
 
 def _read(name: str) -> str:
@@ -22,10 +23,12 @@ def _read(name: str) -> str:
 
 def available() -> list[str]:
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in SHARED)
+    shared_only = set(SHARED) - {"build_users", "build_artist", "full_refresh"}
+    return sorted(n for n in names if n not in shared_only)
 
 
 def reference_sql(name: str) -> str:
     body = _read(name)
-    ctes = ",\n".join(f"{s} AS (\n{_read(s)}\n)" for s in SHARED)
-    return f"WITH {ctes}\n{body}"
+    shared = SHARED[: SHARED.index(name)] if name in SHARED else SHARED
+    ctes = ",\n".join(f"{s} AS (\n{_read(s)}\n)" for s in shared)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"

@@ -359,3 +359,98 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "an", "qa", "stg", "star", "inv", "new_run_dir", "read_landing_tables",
     "restart_full_refresh", "star_reports",
     "ARTIST", "SONG", "SONGPLAY", "STAGING_EVENTS", "STAGING_SONGS", "TIME", "USERS")]
+
+
+# -- approximate -------------------------------------------------------------------------------
+
+def approx_heavy_hitter_titles(spark, folder):
+    return an.approx_heavy_hitter_titles(_events(spark, folder))
+
+
+def approx_session_length_quantiles(spark, folder):
+    return an.approx_session_length_quantiles(_events(spark, folder))
+
+
+# -- incremental ---------------------------------------------------------------------------------
+
+def _arrival_waves(landing: Landing, waves: int) -> DataFrame:
+    """log_lines with ``wave`` 1..waves: files in arrival order (file time, then path).
+
+    The ranking runs over one row per file, not per line.
+    """
+    from pyspark.sql import Window
+
+    files = landing.log_lines.groupBy("file_path").agg(F.max("file_modified").alias("_m"))
+    ranked = files.select(
+        "file_path", F.ntile(waves).over(Window.orderBy("_m", "file_path")).alias("wave")
+    )
+    return landing.log_lines.join(F.broadcast(ranked), "file_path")
+
+
+def _upto(landing: Landing, lines: DataFrame, wave: int) -> Landing:
+    return Landing(lines.where(F.col("wave") <= wave).drop("wave"), landing.track_files, landing.path_files)
+
+
+def load_new_log_files(spark, folder):
+    """Three arrival waves, a rerun with nothing new and a run stopped before its commit;
+    every file ends up loaded exactly once."""
+    from playstar.plans.incremental import IncrementalEventLoad
+
+    land = _landing(spark, folder)
+    lines = _arrival_waves(land, 3).persist()
+    load = IncrementalEventLoad(spark, new_run_dir(spark, "incremental-events"))
+    load.run(_upto(land, lines, 1))
+    load.run(_upto(land, lines, 1))
+    load.run(_upto(land, lines, 2), stop_before_commit=True)
+    load.run(_upto(land, lines, 2))
+    load.run(_upto(land, lines, 3))
+    return load.staging_events()
+
+
+def append_songplay_increment(spark, folder):
+    """The fact grown increment by increment as event batches arrive, with a stopped run."""
+    from playstar.plans.incremental import IncrementalEventLoad, IncrementalSongplay
+
+    land = _landing(spark, folder)
+    songs = stg.staging_songs(land)
+    lines = _arrival_waves(land, 3).persist()
+    root = new_run_dir(spark, "incremental-fact")
+    load = IncrementalEventLoad(spark, f"{root}/events")
+    fact = IncrementalSongplay(spark, f"{root}/fact")
+    load.run(_upto(land, lines, 1))
+    fact.run(load, songs)
+    load.run(_upto(land, lines, 2))
+    fact.run(load, songs, stop_before_commit=True)
+    fact.run(load, songs)
+    load.run(_upto(land, lines, 3))
+    fact.run(load, songs)
+    fact.run(load, songs)
+    return fact.songplay()
+
+
+def upsert_users_current(spark, folder):
+    """Users merged in four batches of log files, the second batch merged twice."""
+    from playstar.plans.incremental import CurrentUsers
+
+    land = _landing(spark, folder)
+    lines = _arrival_waves(land, 4).persist()
+    users = CurrentUsers(spark, new_run_dir(spark, "current-users"))
+    paths = land.event_paths()
+    for wave in (1, 2, 2, 4, 3):
+        batch = Landing(lines.where(F.col("wave") == wave).drop("wave"), land.track_files, land.path_files)
+        users.merge(stg.staging_events(batch, paths))
+    return users.table()
+
+
+def write_songplay_by_day(spark, folder):
+    """Write the fact by play date, rewrite its first week, and report rows per date folder."""
+    from playstar.plans.incremental import SongplayByDay
+
+    rows = _songplay(spark, folder)
+    store = SongplayByDay(spark, new_run_dir(spark, "songplay-by-day"))
+    store.write(rows)
+    first = rows.agg(F.min(F.to_date("start_time"))).first()[0]
+    if first is not None:
+        week = rows.where(F.to_date("start_time") < F.date_add(F.lit(first), 7))
+        store.write(week)
+    return store.read().groupBy("play_date").agg(F.count(F.lit(1)).alias("rows"))

@@ -471,3 +471,22 @@ def artist_catalogue_stats(song: DataFrame, s: DataFrame) -> DataFrame:
     return stats.join(names, "artist_id", "left").select(
         "artist_id", "name", "songs", "avg_duration", "first_year", "last_year"
     )
+
+
+# -- approximate, one pass -----------------------------------------------------------------------
+
+def approx_heavy_hitter_titles(e: DataFrame, report_share: float = 0.01, error_share: float = 0.0005) -> DataFrame:
+    """Titles above ``report_share`` of plays, none below ``report_share - 2 * error_share``,
+    counts within ``error_share`` of all plays (Misra-Gries, one pass)."""
+    from playstar.operators.sketches import heavy_hitters
+
+    plays = _plays(e).where(F.col("song").isNotNull()).select("song")
+    return heavy_hitters(plays, "song", report_share, error_share).select(
+        F.col("item").alias("song"), F.col("estimate").alias("approx_plays")
+    )
+
+
+def approx_session_length_quantiles(e: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: float = 0.01) -> DataFrame:
+    from playstar.operators.sketches import relative_quantiles
+
+    return relative_quantiles(sessions_summary(e), "duration_seconds", list(probs), accuracy)

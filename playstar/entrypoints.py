@@ -454,3 +454,37 @@ def write_songplay_by_day(spark, folder):
         week = rows.where(F.to_date("start_time") < F.date_add(F.lit(first), 7))
         store.write(week)
     return store.read().groupBy("play_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# -- graphs --------------------------------------------------------------------------------------
+
+def artist_transition_pagerank(spark, folder):
+    from playstar.plans.graphs import artist_transition_pagerank as rank
+
+    return rank(qa.dedup_events(_events(spark, folder)))
+
+
+def user_song_components(spark, folder):
+    from playstar.plans.graphs import user_song_components as components
+
+    return components(_songplay(spark, folder))
+
+
+# -- learned models ------------------------------------------------------------------------------
+
+def churn_prediction(spark, folder):
+    from playstar.plans.models import churn_prediction as predict
+
+    return predict(_events(spark, folder), model_path=new_run_dir(spark, "churn-model"))
+
+
+def song_recommendations(spark, folder):
+    from playstar.plans.models import song_recommendations as recommend
+
+    return recommend(_songplay(spark, folder))
+
+
+def user_listening_clusters(spark, folder):
+    from playstar.plans.models import user_listening_clusters as clusters
+
+    return clusters(_events(spark, folder))

@@ -29,16 +29,17 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return stg.staging_events(_landing(spark, folder))
+    """Parsed staging events, materialised once (a reliable checkpoint) for reuse."""
+    return stg.staging_events(_landing(spark, folder)).checkpoint(eager=True)
 
 
 def _songs(spark: SparkSession, folder: str) -> DataFrame:
-    return stg.staging_songs(_landing(spark, folder))
+    return stg.staging_songs(_landing(spark, folder)).checkpoint(eager=True)
 
 
-def _songplay(spark: SparkSession, folder: str) -> DataFrame:
-    land = _landing(spark, folder)
-    rows, _ = star.songplay_rows(stg.staging_events(land), stg.staging_songs(land))
+def _songplay(spark: SparkSession, folder: str, songs: DataFrame | None = None) -> DataFrame:
+    songs = songs if songs is not None else _songs(spark, folder)
+    rows, _ = star.songplay_rows(_events(spark, folder), songs)
     return rows
 
 
@@ -185,10 +186,7 @@ def time_dim_distinct(spark, folder):
 
 
 def not_null_violations(spark, folder):
-    land = _landing(spark, folder)
-    return qa.not_null_violations(
-        star.candidate_frames(stg.staging_events(land), stg.staging_songs(land))
-    )
+    return qa.not_null_violations(star.candidate_frames(_events(spark, folder), _songs(spark, folder)))
 
 
 # -- analytics -----------------------------------------------------------------------------------
@@ -290,11 +288,13 @@ def plays_by_level_daily(spark, folder):
 
 
 def top_songs(spark, folder):
-    return an.top_songs(_songplay(spark, folder), _songs(spark, folder))
+    songs = _songs(spark, folder)
+    return an.top_songs(_songplay(spark, folder, songs), songs)
 
 
 def top_artists(spark, folder):
-    return an.top_artists(_songplay(spark, folder), _songs(spark, folder))
+    songs = _songs(spark, folder)
+    return an.top_artists(_songplay(spark, folder, songs), songs)
 
 
 def top_locations(spark, folder):

@@ -27,11 +27,23 @@ FILE_KEEP = ["path", "body"]
 QUARANTINE_COLUMNS = ["source", "path", "line_no", "reason", "raw"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    Parsing is CPU-bound and a small landing table may be a single file split; at scale the
+    input already has far more splits than slots and this adds no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def parse_event_lines(landing: Landing, paths: list[str] | None = None) -> DataFrame:
     """Every log line with ``_blank``, ``_reason`` and the 18 typed event columns."""
     paths = paths if paths is not None else landing.event_paths()
     return parse_records(
-        landing.log_lines,
+        spread(landing.log_lines),
         "line",
         bindings_by_path_list(STAGING_EVENTS.schema, paths),
         byte_limits=STAGING_EVENTS.byte_limits,
@@ -45,7 +57,7 @@ def parse_track_files(landing: Landing) -> DataFrame:
     A catalogue file has no blank state: an empty body is malformed.
     """
     parsed = parse_records(
-        landing.track_files,
+        spread(landing.track_files),
         "body",
         bindings_by_name(STAGING_SONGS.schema),
         keep=FILE_KEEP,

@@ -134,12 +134,17 @@ def parse_records(
         .when(any_bad, F.lit(BAD_VALUE))
         .when(any_long, F.lit(TOO_LONG))
     )
-    return staged.select(
+    typed = staged.select(
         *[F.col(c) for c in keep],
         F.col("_blank"),
         reason.alias("_reason"),
         *values,
     )
+    # A filter on the reject reason would otherwise be pushed below this projection with the
+    # parse inlined into it once per reference. Passing the row through a one-element
+    # generator keeps later filters above the parse, which then runs once per record.
+    names = typed.columns
+    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in names])))).toDF(*names)
 
 
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:

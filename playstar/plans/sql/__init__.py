@@ -28,7 +28,12 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    body = _read(name)
+    return compose(_read(name), name)
+
+
+def compose(body: str, name: str | None = None) -> str:
+    """``body`` with the shared definitions prepended as CTEs."""
+    body = body.strip().rstrip(";")
     shared = SHARED[: SHARED.index(name)] if name in SHARED else SHARED
     ctes = ",\n".join(f"{s} AS (\n{_read(s)}\n)" for s in shared)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"

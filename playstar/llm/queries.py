@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.llm.bpe import encode_decode
+from playstar.llm.fingerprints import edit_test
+from playstar.llm.mixing import with_copies
 from playstar.llm.quality_rules import with_rules
 from playstar.llm.quality_votes import learn, with_votes
 
@@ -57,3 +59,14 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    mix = with_copies(documents(spark, folder, "source"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return edit_test(documents(spark, folder))

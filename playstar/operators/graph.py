@@ -52,26 +52,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return ranks.select("node", "score")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Min-label propagation over undirected edges (a, b) with long vertex labels.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected edges (a, b) between vertices of any sortable type.
 
-    Returns (vertex, component) where component is the smallest vertex label reachable.
-    Each round every vertex takes the smallest label among itself and its neighbours; rounds
-    repeat until no label changes (at most the graph's diameter).
+    Returns (vertex, component) where component is the smallest vertex reachable. Every round
+    links the neighbours of each vertex to the smallest one among them, first the larger
+    neighbours and then the smaller ones, which halves long paths and leaves a star around each
+    smallest vertex; rounds repeat until nothing changes, about log(vertices) times.
     """
-    both = edges.select(F.col("a").alias("v"), F.col("b").alias("w")).union(
-        edges.select(F.col("b").alias("v"), F.col("a").alias("w"))
-    ).distinct().checkpoint(eager=True)
-    labels = both.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        proposals = both.join(labels.withColumnRenamed("v", "w").withColumnRenamed("label", "_l"), "w").groupBy("v").agg(
-            F.min("_l").alias("_l")
-        )
-        new = labels.join(proposals, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint(eager=True)
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("_m"))
+        small = large.join(lowest, "a").where("b != _m").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+        links = small.union(lowest.withColumnRenamed("_m", "b")).distinct().checkpoint(eager=True)
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        before = state
+    vertices = edges.select(F.col("a").alias("vertex")).union(edges.select("b")).distinct()
+    roots = links.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    return vertices.join(roots, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playstar.llm.bpe import encode_decode
 from playstar.llm.fingerprints import edit_test
 from playstar.llm.mixing import with_copies
+from playstar.llm.near_duplicates import near_duplicates
 from playstar.llm.quality_rules import with_rules
 from playstar.llm.quality_votes import learn, with_votes
 
@@ -70,3 +71,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
     return edit_test(documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document is in, by pairs of words."""
+    return near_duplicates(documents(spark, folder), length=2)

@@ -26,7 +26,7 @@ from playstar.llm.words import owners, per_text, text_function
 #: How byte-level tokenizers cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct chunks whose codes a Python worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 #: Longest piece, in bytes, that is coded together with others.
 SHORT = 48
 NEVER = 1 << 30

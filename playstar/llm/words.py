@@ -81,8 +81,8 @@ def text_function(measure: Callable[..., pa.Array], returns: str) -> Callable[..
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [measure(*(column[cut] for column in batch)) for cut in pieces(batch[0])]
-            yield pa.concat_arrays(parts) if parts else measure(*batch)
+            for cut in pieces(batch[0]):
+                yield measure(*(column[cut] for column in batch))
 
     def run_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from run((batch,) for batch in batches)

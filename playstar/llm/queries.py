@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playstar.llm.bpe import encode_decode
 from playstar.llm.fingerprints import edit_test
+from playstar.llm.language_model import with_scores
 from playstar.llm.mixing import with_copies
 from playstar.llm.near_duplicates import near_duplicates
 from playstar.llm.quality_rules import with_rules
@@ -76,3 +77,10 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document is in, by pairs of words."""
     return near_duplicates(documents(spark, folder), length=2)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of those outside the held-out tenth."""
+    docs = documents(spark, folder).withColumn("held_out", F.coalesce(fold("doc_id", 10) == 0, F.lit(False)))
+    scored = with_scores(docs, docs.where("not held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playstar.llm.bpe import encode_decode
 from playstar.llm.fingerprints import edit_test
 from playstar.llm.language_model import with_scores
+from playstar.llm.main_text import train, with_main_text
 from playstar.llm.mixing import with_copies
 from playstar.llm.near_duplicates import near_duplicates
 from playstar.llm.quality_rules import with_rules
@@ -84,3 +85,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).withColumn("held_out", F.coalesce(fold("doc_id", 10) == 0, F.lit(False)))
     scored = with_scores(docs, docs.where("not held_out"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    found = with_main_text(pages, train(pages))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

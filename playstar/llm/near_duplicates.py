@@ -84,12 +84,16 @@ def _registers(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(-1, REGISTERS)
 
 
+def _band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A hash of each group of registers: a row for each sketch."""
+    found = sketches.astype(np.uint64)
+    return np.stack([w.mixed(w.runs(found[:, k : k + ROWS].ravel(), ROWS)[::ROWS] + np.uint64(k)) for k in range(0, REGISTERS, ROWS)], 1)
+
+
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = _registers(rows.sketch).astype(np.uint64)
-        keys = [w.mixed(w.runs(found[:, k : k + ROWS].ravel(), ROWS)[::ROWS] + np.uint64(k)) for k in range(0, REGISTERS, ROWS)]
         slots = np.tile(np.arange(BANDS, dtype=np.int8), len(rows))
-        yield pd.DataFrame({"band": np.stack(keys, 1).ravel().view(np.int64), "slot": slots, "kind": np.repeat(rows.kind.to_numpy(), BANDS)})
+        yield pd.DataFrame({"band": _band_keys(_registers(rows.sketch)).ravel().view(np.int64), "slot": slots, "kind": np.repeat(rows.kind.to_numpy(), BANDS)})
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -98,15 +102,15 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _set(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint64)
+    return np.frombuffer(packed, np.uint32)
 
 
 def _packed(length: int):
-    """The class and the sorted shingles of each text."""
+    """The class and the sorted shingles, at 32 bits each, of every text."""
 
     def pack(texts: pa.Array) -> pa.Array:
         sets = w.shingle_sets(w.words(texts, lower=True), length)
-        return w.struct(kind=_kinds(sets), shingles=[sets.hashes[a:b].tobytes() for a, b in zip(sets.begins, sets.begins[1:])])
+        return w.struct(kind=_kinds(sets), shingles=[np.unique(sets.hashes[a:b] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(sets.begins, sets.begins[1:])])
 
     return w.text_function(pack, "struct<kind:bigint,shingles:binary>")
 
@@ -116,21 +120,20 @@ def _confirmed(percent: int):
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         seekers, members = block[block.seeks], block[~block.seeks]
-        mine, theirs = _registers(seekers.sketch), _registers(members.sketch)
-        n, groups, kinds, sets = members.n.to_numpy(), members.component.to_numpy(), members.kind.to_numpy(), members.shingles.to_numpy()
+        mine, theirs = (np.frombuffer(b"".join(side.marks), np.uint32).reshape(-1, BANDS) for side in (seekers, members))
+        sizes, groups, kinds, sets = members.shingles.str.len().to_numpy(), members.component.to_numpy(), members.kind.to_numpy(), members.shingles.to_numpy()
         slot, links = block.slot.iloc[0], []
         for own, seeker in zip(mine, seekers.itertuples()):
-            met = (theirs == own).reshape(-1, BANDS, ROWS).all(2).argmax(1) == slot  # else they meet in another band too
-            open_ = np.flatnonzero(met & (groups != seeker.component))
-            near = may_link(np.broadcast_to(own, (len(open_), REGISTERS)), theirs[open_], np.full(len(open_), seeker.n), n[open_], percent)
-            shingles = _set(seeker.shingles)
-            links += [(seeker.kind, int(kinds[k])) for k in open_[near].tolist() if _similar(shingles, _set(sets[k]), percent)]
+            n, shingles = len(seeker.shingles), _set(seeker.shingles)
+            near = (100 * np.minimum(n, sizes) >= percent * np.maximum(n, sizes)) & (groups != seeker.component)
+            near &= (theirs == own).argmax(1) == slot  # a pair that meets in several bands is compared in the first
+            links += [(seeker.kind, int(kinds[k])) for k in np.flatnonzero(near).tolist() if _similar(shingles, _set(sets[k]), percent)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return compare
 
 
-def _late_links(members: DataFrame, components: DataFrame, sketch: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _late_links(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links that comparing each band's members with its pivot has missed.
 
     Members of a band's largest component need no more links among each other. All others visit
@@ -145,7 +148,7 @@ def _late_links(members: DataFrame, components: DataFrame, sketch: DataFrame, se
     at_home = rest.withColumn("block", F.pmod(F.xxhash64("kind"), blocks)).withColumn("seeks", F.lit(False))
     visits = rest.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).withColumn("seeks", F.lit(True))
     rows = at_home.unionByName(visits).select("band", "block", "slot", "kind", "component", "seeks")
-    return rows.join(sketch, "kind").join(sets, "kind").groupBy("band", "block").applyInPandas(_confirmed(percent), "a bigint, b bigint")
+    return rows.join(sets, "kind").groupBy("band", "block").applyInPandas(_confirmed(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
@@ -176,17 +179,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     pairs = w.settled(pairs.where(plausible("sketch", "_sketch", "n", "_n")).select("kind", "pivot"))
 
     # The full sets of the documents that have a candidate, one for each class.
-    wanted = w.settled(members.select("kind").distinct().join(classes.select("kind", "first"), "kind"))
-    found = docs.select(F.col(key).alias("first"), F.col(text).alias("_text")).join(wanted, "first")
-    sets = w.settled(found.select("kind", _packed(length)("_text").alias("_s")).where("kind = _s.kind").select("kind", "_s.shingles"))
+    @F.pandas_udf("binary")
+    def marks(sketch: pd.Series) -> pd.Series:
+        return pd.Series([row.tobytes() for row in _band_keys(_registers(sketch)).astype(np.uint32)])
+
+    wanted = w.settled(members.select("kind").distinct().join(classes.select("kind", "first", marks("sketch").alias("marks")), "kind"))
+    found = docs.select(F.col(key).alias("first"), F.col(text).alias("_text")).join(w.sent(wanted), "first")
+    sets = w.settled(found.select("kind", "marks", _packed(length)("_text").alias("_s")).where("kind = _s.kind").select("kind", "marks", "_s.shingles"))
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([_similar(_set(x), _set(y), percent) for x, y in zip(a, b)], dtype=bool)
 
-    checked = pairs.join(sets, "kind").join(sets.select(F.col("kind").alias("pivot"), F.col("shingles").alias("_shingles")), "pivot")
+    checked = pairs.join(sets.drop("marks"), "kind").join(sets.select(F.col("kind").alias("pivot"), F.col("shingles").alias("_shingles")), "pivot")
     links = w.settled(checked.where(similar("shingles", "_shingles")).select(F.col("kind").alias("a"), F.col("pivot").alias("b")))
-    links = links.union(_late_links(members, connected_components(links), sketch, sets, percent))
+    links = links.union(_late_links(members, connected_components(links), sets, percent))
 
     components = connected_components(links).withColumnRenamed("vertex", "kind")
     names = components.join(classes, "kind").groupBy("component").agg(F.min("first").alias("name"))

@@ -59,6 +59,12 @@ def settled(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent(table: DataFrame, most: int = 500_000) -> DataFrame:
+    """A settled table, marked to be sent to all workers if it has at most ``most`` rows. A larger
+    one is left to the planner, which moves both sides of a join."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of at most ``most`` bytes of text, or of one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0)

@@ -130,7 +130,7 @@ class Weights(NamedTuple):
 
 #: What is known before a page is seen: evidence for the frame, for the main text and for a container.
 KNOWN = {f"tag {name}": (6, 0, 0) for name in FRAME} | {"named frame": (6, 0, 0), "tag header": (2.5, 0, 0), "named head": (2.5, 0, 0)}
-KNOWN |= {f"tag {name}": (0, 6, 0) for name in ARTICLE} | {"named text": (0, 5, 2), "root": (0, 0, 6), "tag body": (0, 0, 6), "tag html": (0, 0, 6)}
+KNOWN |= {f"tag {name}": (0, 6, 0) for name in ARTICLE} | {"named text": (0, 6, 3), "root": (0, 0, 6), "tag body": (0, 0, 6), "tag html": (0, 0, 6)}
 #: Pairs of states counted before the first page: rows for parents, columns for children.
 START = np.array([[[200, 1, 1], [20, 200, 0.1], [20, 20, 20]], [[200, 1, 0.1], [1, 200, 0.1], [10, 20, 0.1]]])
 MOST = 0.4  # evidence of a counted feature, either way

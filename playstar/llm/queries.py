@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from playstar.llm.bpe import encode_decode
 from playstar.llm.fingerprints import edit_test
 from playstar.llm.language_model import with_scores
+from playstar.llm.licenses import with_licenses
 from playstar.llm.main_text import train, with_main_text
 from playstar.llm.mixing import with_copies
 from playstar.llm.near_duplicates import near_duplicates
 from playstar.llm.quality_rules import with_rules
 from playstar.llm.quality_votes import learn, with_votes
+from playstar.llm.token_counts import with_token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -92,3 +94,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     found = with_main_text(pages, train(pages))
     return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram-tokenizer pieces of every document, for budgets before tokenizing."""
+    counted = with_token_counts(documents(spark, folder, "source"), tokenizer_path("piece_bpe_32k.model"))
+    return counted.select("doc_id", "source", F.char_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"), "n_tokens")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every document, by its own notice or that of its folder (site, then language)."""
+    docs = documents(spark, folder, "source", "lang").withColumn("path", F.concat_ws("/", "source", "lang", "doc_id"))
+    return with_licenses(docs).select("doc_id", "path", "license", "license_cosine", "license_from")

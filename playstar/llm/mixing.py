@@ -126,7 +126,7 @@ def mixed(docs: DataFrame, key: str = "doc_id", source: str = "source", text: st
 
     Rows that share an id are taken alike. A document without an id is taken once.
     """
-    copies = with_copies(docs, key, source, text).where(F.col(key).isNotNull()).groupBy(key).agg(F.max("copies").alias("_copies"))
+    copies = w.settled(with_copies(docs, key, source, text).where(F.col(key).isNotNull()).groupBy(key).agg(F.max("copies").alias("_copies")))
     times = F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))
-    taken = docs.join(copies, key, "left").where("_copies is null or _copies > 0")
+    taken = docs.join(w.sent(copies), key, "left").where("_copies is null or _copies > 0")
     return taken.withColumn("_copy", F.explode(times)).select(*docs.columns)

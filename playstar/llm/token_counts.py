@@ -57,7 +57,8 @@ def vocabulary(model: bytes) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model file, and their scores."""
     pieces = (dict(_fields(value)) for field, value in _fields(model) if field == 1)
     scored = {p[1].decode(): struct.unpack("<f", p[2])[0] for p in pieces if p.get(3, 1) == 1}
-    return {piece: score for piece, score in scored.items() if score > NEVER}
+    usual = {piece: score for piece, score in scored.items() if score > NEVER}
+    return usual | {BLANK: usual.get(BLANK, min(usual.values()))}
 
 
 class Counter:

@@ -19,6 +19,7 @@ from playstar.plans import star_schema as star
 from playstar.plans.etl import SongplayEtl, restart_full_refresh
 from playstar.plans.model import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playstar.plans import star_reports
+from playstar.plans.store import stored
 from playstar.session import new_run_dir
 from playstar.sources import inventory as inv
 from playstar.sources.landing import Landing, read_landing_tables
@@ -28,19 +29,26 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
     return read_landing_tables(spark, folder)
 
 
+def _sourced_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging events with the file, line number and file time they came from."""
+    return stored(spark, folder, "staging_events", lambda: stg.staging_events_with_source(_landing(spark, folder)))
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed staging events, materialised once (a reliable checkpoint) for reuse."""
-    return stg.staging_events(_landing(spark, folder)).checkpoint(eager=True)
+    return _sourced_events(spark, folder).select(*STAGING_EVENTS.column_names)
+
+
+def _sourced_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return stored(spark, folder, "staging_songs", lambda: stg.staging_songs_with_source(_landing(spark, folder)))
 
 
 def _songs(spark: SparkSession, folder: str) -> DataFrame:
-    return stg.staging_songs(_landing(spark, folder)).checkpoint(eager=True)
+    return _sourced_songs(spark, folder).select(*STAGING_SONGS.column_names)
 
 
-def _songplay(spark: SparkSession, folder: str, songs: DataFrame | None = None) -> DataFrame:
-    songs = songs if songs is not None else _songs(spark, folder)
-    rows, _ = star.songplay_rows(_events(spark, folder), songs)
-    return rows
+def _songplay(spark: SparkSession, folder: str) -> DataFrame:
+    """The songplay fact without its surrogate key."""
+    return stored(spark, folder, "songplay", lambda: star.songplay_rows(_events(spark, folder), _songs(spark, folder))[0])
 
 
 def _etl(spark: SparkSession, folder: str, label: str) -> SongplayEtl:
@@ -56,11 +64,19 @@ def _refreshed(spark: SparkSession, folder: str, label: str) -> dict[str, DataFr
 # -- sources ------------------------------------------------------------------------------------
 
 def load_staging_events(spark, folder):
-    return _events(spark, folder)
+    """Load the event log into its staging table and the rejected lines into the quarantine."""
+    etl = _etl(spark, folder, "load-events")
+    etl.reset_schema()
+    etl.load_staging_events()
+    return etl.wh.read(STAGING_EVENTS)
 
 
 def load_staging_songs(spark, folder):
-    return _songs(spark, folder)
+    """Load the catalogue into its staging table and the rejected files into the quarantine."""
+    etl = _etl(spark, folder, "load-songs")
+    etl.reset_schema()
+    etl.load_staging_songs()
+    return etl.wh.read(STAGING_SONGS)
 
 
 def quarantine_bad_lines(spark, folder):
@@ -288,13 +304,11 @@ def plays_by_level_daily(spark, folder):
 
 
 def top_songs(spark, folder):
-    songs = _songs(spark, folder)
-    return an.top_songs(_songplay(spark, folder, songs), songs)
+    return an.top_songs(_songplay(spark, folder), _songs(spark, folder))
 
 
 def top_artists(spark, folder):
-    songs = _songs(spark, folder)
-    return an.top_artists(_songplay(spark, folder, songs), songs)
+    return an.top_artists(_songplay(spark, folder), _songs(spark, folder))
 
 
 def top_locations(spark, folder):
@@ -335,7 +349,7 @@ def songplay_title_normalized(spark, folder):
 
 
 def catalogue_duplicate_records(spark, folder):
-    return qa.catalogue_duplicate_records(stg.staging_songs_with_source(_landing(spark, folder)))
+    return qa.catalogue_duplicate_records(_sourced_songs(spark, folder))
 
 
 def artist_location_conflicts(spark, folder):
@@ -343,24 +357,17 @@ def artist_location_conflicts(spark, folder):
 
 
 def late_arriving_events(spark, folder):
-    return qa.late_arriving_events(stg.staging_events_with_source(_landing(spark, folder)))
+    return qa.late_arriving_events(_sourced_events(spark, folder))
 
 
 def duplicate_event_lines(spark, folder):
-    return qa.duplicate_event_lines(stg.staging_events_with_source(_landing(spark, folder)))
+    return qa.duplicate_event_lines(_sourced_events(spark, folder))
 
 
 def dedup_events(spark, folder):
     return qa.dedup_events(_events(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "Warehouse", "SongplayEtl", "Landing", "annotations",
-    "an", "qa", "stg", "star", "inv", "new_run_dir", "read_landing_tables",
-    "restart_full_refresh", "star_reports",
-    "ARTIST", "SONG", "SONGPLAY", "STAGING_EVENTS", "STAGING_SONGS", "TIME", "USERS")]
-
-
 # -- approximate -------------------------------------------------------------------------------
 
 def approx_heavy_hitter_titles(spark, folder):
@@ -384,7 +391,7 @@ def _arrival_waves(landing: Landing, waves: int) -> DataFrame:
     ranked = files.select(
         "file_path", F.ntile(waves).over(Window.orderBy("_m", "file_path")).alias("wave")
     )
-    return landing.log_lines.join(F.broadcast(ranked), "file_path")
+    return landing.log_lines.join(ranked, "file_path")
 
 
 def _upto(landing: Landing, lines: DataFrame, wave: int) -> Landing:
@@ -397,7 +404,7 @@ def load_new_log_files(spark, folder):
     from playstar.plans.incremental import IncrementalEventLoad
 
     land = _landing(spark, folder)
-    lines = _arrival_waves(land, 3).persist()
+    lines = _arrival_waves(land, 3)
     load = IncrementalEventLoad(spark, new_run_dir(spark, "incremental-events"))
     load.run(_upto(land, lines, 1))
     load.run(_upto(land, lines, 1))
@@ -412,8 +419,8 @@ def append_songplay_increment(spark, folder):
     from playstar.plans.incremental import IncrementalEventLoad, IncrementalSongplay
 
     land = _landing(spark, folder)
-    songs = stg.staging_songs(land)
-    lines = _arrival_waves(land, 3).persist()
+    songs = _songs(spark, folder)
+    lines = _arrival_waves(land, 3)
     root = new_run_dir(spark, "incremental-fact")
     load = IncrementalEventLoad(spark, f"{root}/events")
     fact = IncrementalSongplay(spark, f"{root}/fact")
@@ -433,7 +440,7 @@ def upsert_users_current(spark, folder):
     from playstar.plans.incremental import CurrentUsers
 
     land = _landing(spark, folder)
-    lines = _arrival_waves(land, 4).persist()
+    lines = _arrival_waves(land, 4)
     users = CurrentUsers(spark, new_run_dir(spark, "current-users"))
     paths = land.event_paths()
     for wave in (1, 2, 2, 4, 3):

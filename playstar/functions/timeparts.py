@@ -51,5 +51,6 @@ def calendar_fields(ts: Column) -> dict[str, Column]:
 
 
 def timestamp_text_ms(ts: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS.mmm', always three decimals."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
+    """'YYYY-MM-DD HH:MM:SS.mmm', always three decimals, whatever the session time zone."""
+    text = ts.cast("string")  # without a fraction if it is zero
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 23, "0")

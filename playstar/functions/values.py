@@ -27,7 +27,8 @@ def json_number_as(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, _INTEGRAL):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
     if isinstance(dtype, _FRACTIONAL):
-        return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))
+        value = text.try_cast(dtype)
+        return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
     raise TypeError(f"not a number type: {dtype}")
 
 

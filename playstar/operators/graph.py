@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
 
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, weight); returns (node, score).
 
     Nodes are every endpoint of an edge. Mass from nodes without out-edges is spread evenly,
@@ -33,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         "node", F.lit(1.0 / n).alias("score"), F.coalesce("_has_out", F.lit(False)).alias("_has_out")
     ).checkpoint(eager=True)
     dangling = ranks.where(~F.col("_has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         base = (1 - damping) / n + damping * dangling / n
         contrib = share.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("node")

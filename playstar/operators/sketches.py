@@ -1,10 +1,4 @@
-"""One-pass sketches for scale: heavy hitters and relative-error quantiles.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per partition
-(vectorised over Arrow batches with pandas), then merges the partition summaries with one
-small aggregation. Each estimate undercounts by at most n / (k + 1), so with ``k`` counters
-every item above ``report_share`` of the rows is found and the reported counts are within
-``n / (k + 1)`` of the truth.
+"""Quantiles with a bounded relative error, in one pass.
 
 ``relative_quantiles`` counts values into logarithmic buckets whose bounds differ by a factor
 gamma = (1 + a) / (1 - a); any value in a bucket is within relative error ``a`` of the bucket's
@@ -16,54 +10,9 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item string, estimate double, rows bigint"
-
-
-def _misra_gries(column: str, k: int):
-    def summarize(batches):
-        summary = pd.Series(dtype="float64")
-        rows = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            rows += len(values)
-            if values.empty:
-                continue
-            merged = summary.add(values.value_counts().astype("float64"), fill_value=0.0)
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summary = merged
-        out = pd.DataFrame({"item": summary.index.astype(str), "estimate": summary.values, "rows": 0})
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "estimate": [0.0], "rows": [rows]})],
-            ignore_index=True,
-        )
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, report_share: float, error_share: float) -> DataFrame:
-    """Items with estimated count >= (report_share - error_share) * n, with their estimates.
-
-    Guarantees: every item holding at least ``report_share`` of the non-NULL rows is reported;
-    every estimate is at most ``error_share * n`` below the true count and never above it.
-    """
-    k = math.ceil(1.0 / error_share)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("item").agg(
-        F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
-    ).checkpoint(eager=True)
-    n = merged.agg(F.sum("rows")).first()[0] or 0
-    return merged.where(
-        F.col("item").isNotNull() & (F.col("estimate") >= F.lit((report_share - error_share) * n))
-    ).select("item", "estimate")
-
 
 def relative_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: float = 0.01) -> DataFrame:
     """Rows (q, value): the nearest-rank quantile at 1-based position ceil(q * n), within

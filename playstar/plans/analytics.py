@@ -441,10 +441,11 @@ def top_locations(p: DataFrame, n: int = 10) -> DataFrame:
     return _top(p, "location", n).select("rank", "location", "plays", "listeners")
 
 
-def approx_distinct_listeners_per_song(p: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_listeners_per_song(p: DataFrame, precision: int = 14) -> DataFrame:
+    """Exact plays and estimated listeners; a sketch stays small and near exact for small songs."""
     return p.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_listeners"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("approx_listeners"),
     )
 
 
@@ -475,15 +476,14 @@ def artist_catalogue_stats(song: DataFrame, s: DataFrame) -> DataFrame:
 
 # -- approximate, one pass -----------------------------------------------------------------------
 
-def approx_heavy_hitter_titles(e: DataFrame, report_share: float = 0.01, error_share: float = 0.0005) -> DataFrame:
-    """Titles above ``report_share`` of plays, none below ``report_share - 2 * error_share``,
-    counts within ``error_share`` of all plays (Misra-Gries, one pass)."""
-    from playstar.operators.sketches import heavy_hitters
-
-    plays = _plays(e).where(F.col("song").isNotNull()).select("song")
-    return heavy_hitters(plays, "song", report_share, error_share).select(
-        F.col("item").alias("song"), F.col("estimate").alias("approx_plays")
-    )
+def approx_heavy_hitter_titles(e: DataFrame, report_share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Titles above ``report_share`` of plays and none below half of it, found in one pass; counts
+    are off by a few ``1 / tracked`` of all plays at most."""
+    plays = _plays(e).where(F.col("song").isNotNull())
+    most = int(2 / report_share)
+    found = plays.agg(F.count("*").alias("_n"), F.expr(f"approx_top_k(song, {most}, {tracked})").alias("_top"))
+    titles = found.select("_n", F.inline("_top"))
+    return titles.where(F.col("count") >= 0.75 * report_share * F.col("_n")).select(F.col("item").alias("song"), F.col("count").cast("double").alias("approx_plays"))
 
 
 def approx_session_length_quantiles(e: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: float = 0.01) -> DataFrame:

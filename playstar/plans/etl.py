@@ -34,7 +34,7 @@ from playstar.plans.model import (
     USERS,
 )
 from playstar.sources.json_records import accepted, fail_on_reject
-from playstar.sources.landing import Landing
+from playstar.sources.landing import Landing, read_files
 from playstar.spec import ColumnSpec, TableSpec
 
 QUARANTINE = TableSpec(
@@ -139,11 +139,10 @@ class SongplayEtl:
         return 0 if top is None else int(top) + 1
 
     def build_songplay(self) -> int:
-        events, songs = self.wh.read(STAGING_EVENTS), self.wh.read(STAGING_SONGS)
-        pairs = stable(star.songplay_pairs(events, songs))
-        rows, rejects = star._split(pairs, star._required(SONGPLAY), "songplay", self.strict)
+        rows, rejects = star.songplay_rows(self.wh.read(STAGING_EVENTS), self.wh.read(STAGING_SONGS), self.strict)
         self._keep_rejects("songplay", rejects)
-        keyed = assign_identity(rows, "songplay_id", start=self.next_identity())
+        # Rows are written before they are numbered: a rerun task would see them in another order.
+        keyed = assign_identity(stable(rows), "songplay_id", start=self.next_identity())
         return self._append_counted(SONGPLAY, keyed)
 
     def _build_dimension(self, spec: TableSpec, builder, source: DataFrame) -> int:
@@ -188,6 +187,14 @@ class SongplayEtl:
         return self.run_etl()
 
 
+def refresh_from_files(spark: SparkSession, root: str, warehouse_root: str, event_prefix: str = "log_data",
+                       song_prefix: str = "song_data/", path_list: str = "log_json_path.json") -> Warehouse:
+    """A full refresh from the JSON files below ``root``; the seven tables are in the warehouse."""
+    warehouse = Warehouse(spark, warehouse_root)
+    SongplayEtl(read_files(spark, root, event_prefix, song_prefix, path_list), warehouse).full_refresh()
+    return warehouse
+
+
 def restart_full_refresh(landing: Landing, warehouse: Warehouse, stop_after: str,
                          strict: bool = False) -> DataFrame:
     """Run a full refresh that stops after ``stop_after`` commits, then restart it.

@@ -31,8 +31,7 @@ def artist_transition_pagerank(e_dedup: DataFrame) -> DataFrame:
 def user_song_components(songplay: DataFrame, min_plays: int = 3) -> DataFrame:
     """Users linked through songs each played at least ``min_plays`` times.
 
-    Vertices are users (their integer id) and songs (negative labels below every user id,
-    so a component's smallest label is always a user's). Users without edges stand alone.
+    Users without such a song stand alone. A component is named by its smallest user id.
     """
     edges = (
         songplay.where(F.col("song_id").isNotNull())
@@ -40,26 +39,14 @@ def user_song_components(songplay: DataFrame, min_plays: int = 3) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_plays)
     )
-    # Unique negative labels for songs, assigned per partition (no global ordering needed).
-    song_ids = (
-        edges.select("song_id").distinct().checkpoint(eager=True)
-        .withColumn("_sv", -F.monotonically_increasing_id() - F.lit(1))
-        .checkpoint(eager=True)
-    )
-    graph = edges.join(song_ids, "song_id").select(
-        F.col("user_id").cast("long").alias("a"), F.col("_sv").alias("b")
-    )
-    comps = connected_components(graph)
-    # Song vertices carry the huge negative labels; the component label is the min user id,
-    # recomputed over users only.
-    user_comp = comps.where(F.col("vertex") >= 0)
-    by_comp = user_comp.groupBy("component").agg(
-        F.min("vertex").alias("_root"), F.count(F.lit(1)).alias("component_users")
-    )
-    users = songplay.select(F.col("user_id").cast("long").alias("vertex")).distinct()
-    out = users.join(user_comp, "vertex", "left").join(by_comp, "component", "left")
-    return out.select(
-        F.col("vertex").cast("string").alias("user_id"),
-        F.coalesce(F.col("_root"), F.col("vertex")).cast("string").alias("component"),
-        F.coalesce(F.col("component_users"), F.lit(1)).cast("bigint").alias("component_users"),
+    user = F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
+    song = F.struct(F.lit("song").alias("kind"), F.col("song_id").alias("id"))
+    found = connected_components(edges.select(user.alias("a"), song.alias("b"))).where("vertex.kind = 'user'")
+    linked = found.select(F.col("vertex.id").alias("user_id"), F.col("component").alias("_c"))
+    by_comp = linked.groupBy("_c").agg(F.min(F.col("user_id").cast("long")).cast("string").alias("_root"), F.count("*").alias("_users"))
+    users = songplay.select("user_id").distinct()
+    return users.join(linked, "user_id", "left").join(by_comp, "_c", "left").select(
+        "user_id",
+        F.coalesce("_root", "user_id").alias("component"),
+        F.coalesce("_users", F.lit(1)).cast("bigint").alias("component_users"),
     )

@@ -122,7 +122,7 @@ def artist_location_conflicts(s: DataFrame) -> DataFrame:
 def file_date(path: Column) -> Column:
     """The YYYY-MM-DD that begins the last path segment."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
-    return F.to_date(F.regexp_extract(name, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(name, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def late_arriving_events(e_src: DataFrame) -> DataFrame:

@@ -57,8 +57,17 @@ def songplay_pairs(events: DataFrame, songs: DataFrame, min_share: float = 0.02)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame, strict: bool = False):
-    """(fact rows without ``songplay_id``, rejected pairs)."""
-    return _split(songplay_pairs(events, songs), _required(SONGPLAY), "songplay", strict)
+    """(fact rows without ``songplay_id``, rejected pairs).
+
+    All required columns come from the event, so events are split before the join: the few that
+    lack one meet the catalogue apart, and the join for the fact runs once.
+    """
+    required = {"start_time": "ts", "user_id": "userId", "level": "level", "session_id": "sessionId", "location": "location", "user_agent": "userAgent"}
+    if strict:
+        return _split(songplay_pairs(events, songs), _required(SONGPLAY), "songplay", strict)
+    complete, lacking = split_not_null(events, [required[c] for c in _required(SONGPLAY)])
+    rejects = split_not_null(songplay_pairs(lacking.drop("null_columns"), songs), _required(SONGPLAY))[1]
+    return songplay_pairs(complete, songs), rejects
 
 
 def users_rows(events: DataFrame, strict: bool = False):

@@ -107,8 +107,16 @@ def parse_records(
     ``keep`` names input columns carried along (file path, line number, raw text...).
     ``_reason`` is NULL for an accepted record.
     """
-    keep = list(keep or [])
-    byte_limits = byte_limits or {}
+    conf, setting = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")  # of a repeated key the last value counts; read when the plan is made
+    try:
+        return _parsed_records(df, text_col, bindings, byte_limits or {}, list(keep or []))
+    finally:
+        conf.set(setting, before)
+
+
+def _parsed_records(df: DataFrame, text_col: str, bindings: list[Binding], byte_limits: dict[str, int], keep: list[str]) -> DataFrame:
     text = F.col(text_col)
     doc, one_object = strict_document(text)
     staged = df.select(

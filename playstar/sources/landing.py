@@ -9,6 +9,7 @@ into the same row shapes.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
     )
 
 
+def _starting_with(prefix: str) -> str:
+    """A file pattern for all paths that start with ``prefix``, taken as plain text."""
+    return re.sub(r"([*?\[\]{}\\\\])", r"\\\1", prefix) + "*"
+
+
 def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every line of every file whose path starts with ``prefix``, at any folder depth.
 
@@ -55,9 +61,7 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     are skipped by Spark's file listing.
     """
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(prefix + "*")
+        spark.read.text(_starting_with(prefix), wholetext=True, recursiveFileLookup=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("file_modified"),
@@ -65,7 +69,7 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
         )
     )
     # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return raw.select(
         "file_path",
         "file_modified",
@@ -81,8 +85,17 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
 def read_track_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One row per catalogue file under ``prefix`` at any depth: path and whole body."""
     return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(prefix + "*")
+        spark.read.text(_starting_with(prefix), wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     )
+
+
+def read_files(spark: SparkSession, root: str, event_prefix: str, song_prefix: str, path_list: str) -> Landing:
+    """The raw inputs as JSON files below ``root``: all log files and all catalogue files whose
+    paths start with a prefix, and the path-list file."""
+    root = root.rstrip("/")
+    return Landing(
+        log_lines=read_log_files(spark, f"{root}/{event_prefix}"),
+        track_files=read_track_files(spark, f"{root}/{song_prefix}"),
+        path_files=read_track_files(spark, f"{root}/{path_list}"),
+    )

@@ -30,7 +30,6 @@ from playstar.sources.json_records import bindings_by_path_list, parse_records
 
 LATENESS = "7 days"
 SESSION_GAP = "1800001 milliseconds"  # more than 30 minutes of silence ends a session
-_ID_STRIDE = 1 << 40  # ids of micro-batch b start at b * 2^40
 
 
 def event_stream(spark: SparkSession, source: str, paths: list[str], files_per_trigger: int | None = None) -> DataFrame:
@@ -57,17 +56,26 @@ class BatchSink:
     def write(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
         df.write.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").coalesce(1).write.mode(
+    def commit(self, batch_id: int, attempt: str, next_id: int = 0) -> None:
+        """Make an attempt's rows count; ``next_id`` is the first surrogate key it left unused."""
+        row = [(batch_id, attempt, next_id)]
+        self.spark.createDataFrame(row, "batch long, attempt string, next_id long").coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.root}/_commits")
 
+    def first_id(self, batch_id: int) -> int:
+        """Where a batch's surrogate keys start: after those of all batches before it."""
+        if batch_id == 0:
+            return 0
+        commits = self.spark.read.parquet(f"{self.root}/_commits").where(F.col("batch") < batch_id)
+        return commits.agg(F.max("next_id")).first()[0] or 0
+
     def read(self, name: str) -> DataFrame:
         """Rows of the first committed attempt of every batch."""
         commits = self.spark.read.parquet(f"{self.root}/_commits")
         first = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
         rows = self.spark.read.parquet(f"{self.root}/{name}")
-        return rows.join(F.broadcast(first), ["batch", "attempt"], "left_semi")
+        return rows.join(first, ["batch", "attempt"], "left_semi")
 
 
 def start_songplay_stream(spark: SparkSession, source: str, paths: list[str], songs: DataFrame,
@@ -81,12 +89,13 @@ def start_songplay_stream(spark: SparkSession, source: str, paths: list[str], so
         events = batch.where(~F.col("_blank") & F.col("_reason").isNull()).select(*STAGING_EVENTS.column_names)
         rows, rejects = star.songplay_rows(events, catalogue)
         rows = rows.persist()
-        keyed = assign_identity(rows, "songplay_id", start=batch_id * _ID_STRIDE)
+        first = out.first_id(batch_id)
+        keyed = assign_identity(rows, "songplay_id", start=first)
         out.write("songplay", keyed, batch_id, attempt)
         out.write("rejects", rejects, batch_id, attempt)
         out.write("quarantine", batch.where(F.col("_reason").isNotNull()).select(
             "file_path", "line", F.col("_reason").alias("reason")), batch_id, attempt)
-        out.commit(batch_id, attempt)
+        out.commit(batch_id, attempt, first + rows.count())
         rows.unpersist()
         batch.unpersist()
 
@@ -161,7 +170,7 @@ def _session_updater(gap_ms: int):
         ).reset_index(drop=True)
 
     def update(key, batches, state):
-        # Fold new rows into the user's open sessions, emit the open sessions, and forget
+        # Fold new rows into the user's open sessions, emit those that changed, and forget
         # sessions once the watermark has passed their end plus the gap.
         import json
 
@@ -171,20 +180,21 @@ def _session_updater(gap_ms: int):
             json.loads(state.get[0]) if state.exists else [],
             columns=["start_ms", "end_ms", "events", "plays"],
         )
-        if state.hasTimedOut:
-            watermark = state.getCurrentWatermarkMs()
-            open_sessions = open_sessions[open_sessions["end_ms"] + gap_ms >= watermark]
-            if open_sessions.empty:
-                state.remove()
-                return
-        else:
+        if not state.hasTimedOut:
             new = pd.concat(list(batches), ignore_index=True)
             rows = pd.DataFrame({
                 "start_ms": new["ts"].astype("int64"), "end_ms": new["ts"].astype("int64"),
                 "events": 1, "plays": (new["page"] == "NextSong").astype("int64"),
             })
+            before = set(open_sessions.itertuples(index=False, name=None))
             open_sessions = merge(pd.concat([open_sessions, rows], ignore_index=True))
-            yield open_sessions.assign(userId=key[0])[["userId", "start_ms", "end_ms", "events", "plays"]]
+            changed = [row not in before for row in open_sessions.itertuples(index=False, name=None)]
+            yield open_sessions[changed].assign(userId=key[0])[["userId", "start_ms", "end_ms", "events", "plays"]]
+        # No later row can reach a session that ended a gap before the watermark.
+        open_sessions = open_sessions[open_sessions["end_ms"] + gap_ms >= state.getCurrentWatermarkMs()]
+        if open_sessions.empty:
+            state.remove()
+            return
         state.update((json.dumps(open_sessions.astype("int64").values.tolist()),))
         state.setTimeoutTimestamp(int(open_sessions["end_ms"].max()) + gap_ms + 1)
 

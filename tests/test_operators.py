@@ -13,7 +13,10 @@ from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.joins import skew_safe_join
 from playstar.operators.keys import assign_identity, stable
 from playstar.operators.sequences import gap_sessions
-from playstar.operators.sketches import heavy_hitters, relative_quantiles
+from playstar.operators.sketches import relative_quantiles
+from playstar.functions.timeparts import timestamp_text_ms
+from playstar.plans.analytics import approx_distinct_listeners_per_song, approx_heavy_hitter_titles
+from playstar.plans.graphs import user_song_components
 from playstar.plans.model import STAGING_EVENTS
 from playstar.sources.json_records import bindings_by_path_list, parse_records
 
@@ -32,6 +35,8 @@ def test_strict_json_lines(spark):
         ('{"gender":"FF"}', "too_long"),
         ('{"gender":"é"}', "too_long"),
         ('{"length":"","userId":""}', None),
+        ('{"length":"1e400"}', "bad_value"),
+        ('{"userId":1,"userId":9}', None),
         ('  {"userID": 5, "extra": true}  ', None),
     ]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(lines)] + [(99, "   ")], "id int, line string")
@@ -43,7 +48,8 @@ def test_strict_json_lines(spark):
         assert got[i][1] == reason, (lines[i], got[i])
     assert got[99][0] and got[99][1] is None
     assert got[0][2] == 7 and got[10][2] is None and got[10][3] is None
-    assert got[11][2] is None  # userID is another key than userId
+    assert got[12][2] == 9  # the last of a repeated key
+    assert got[13][2] is None  # userID is another key than userId
 
 
 def test_skew_safe_join_equals_plain_join(spark):
@@ -99,16 +105,16 @@ def test_heavy_hitters_guarantee(spark):
     rnd = random.Random(9)
     items = ["top"] * 500 + ["mid"] * 80 + ["low"] * 20 + [f"r{rnd.randint(0, 3000)}" for _ in range(9400)]
     rnd.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "s string").repartition(5)
+    df = spark.createDataFrame([("NextSong", x) for x in items], "page string, song string").repartition(5)
     n, exact = len(items), Counter(items)
-    got = {r["item"]: r["estimate"] for r in heavy_hitters(df, "s", 0.01, 0.0005).collect()}
+    got = {r["song"]: r["approx_plays"] for r in approx_heavy_hitter_titles(df).collect()}
     for item, c in exact.items():
         if c >= 0.01 * n:
             assert item in got
         if c < 0.005 * n:
             assert item not in got
     for item, est in got.items():
-        assert exact[item] - 0.001 * n <= est <= exact[item]
+        assert abs(est - exact[item]) <= 0.001 * n
 
 
 def test_relative_quantiles_within_two_percent(spark):
@@ -147,3 +153,27 @@ def test_connected_components(spark):
     edges = spark.createDataFrame([(1, -1), (2, -1), (3, -2), (4, -2), (4, -3), (5, -4)], "a long, b long")
     got = {r["vertex"]: r["component"] for r in connected_components(edges).collect()}
     assert got[1] == got[2] and got[3] == got[4] and got[1] != got[3] and got[5] != got[1]
+
+
+def test_long_paths_are_one_component(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(300)] + [(900, 901)], "a long, b long")
+    got = {r["vertex"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == {k: 0 for k in range(301)} | {900: 900, 901: 900}
+
+
+def test_negative_user_ids_have_components(spark):
+    plays = [("-5", "S1")] * 3 + [("7", "S1")] * 3 + [("9", "S2")] * 3 + [("11", "S1")]
+    got = user_song_components(spark.createDataFrame(plays, "user_id string, song_id string")).collect()
+    assert {tuple(r) for r in got} == {("-5", "-5", 2), ("7", "-5", 2), ("9", "9", 1), ("11", "11", 1)}
+
+
+def test_listener_estimates_of_small_songs(spark):
+    rows = [(f"s{n}", f"u{k}") for n in (1, 2, 4, 13, 18, 60) for k in range(n)]
+    got = approx_distinct_listeners_per_song(spark.createDataFrame(rows, "song_id string, user_id string")).collect()
+    assert len(got) == 6 and all(abs(r.approx_listeners - r.plays) <= 0.05 * r.plays for r in got)
+
+
+def test_times_as_text_ignore_the_session_zone(spark):
+    # 02:30 does not exist on this day in the zone that the tests run in.
+    times = spark.sql("select explode(array(timestamp_ntz'2019-03-10 02:30:00.500', timestamp_ntz'2019-03-10 02:30:00')) as t")
+    assert sorted(r[0] for r in times.select(timestamp_text_ms(F.col("t"))).collect()) == ["2019-03-10 02:30:00.000", "2019-03-10 02:30:00.500"]

@@ -66,7 +66,7 @@ def measure(texts: pa.Array) -> pa.Array:
 
     line_starts = np.unique(np.concatenate([begins[:-1], np.flatnonzero(data == 10) + 1]))
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
+    line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
     line_ends -= data[line_ends - 1] == 10
     written = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[written], line_ends[written]

@@ -18,7 +18,7 @@ from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
 from playstar.plans.etl import SongplayEtl, restart_full_refresh
 from playstar.plans.model import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playstar.plans import star_reports
+from playstar.plans import star_reports, usage
 from playstar.plans.store import stored
 from playstar.session import new_run_dir
 from playstar.sources import inventory as inv
@@ -330,6 +330,29 @@ def artist_catalogue_stats(spark, folder):
     return an.artist_catalogue_stats(rows, songs)
 
 
+# -- usage --------------------------------------------------------------------------------------
+
+def session_funnel_pages(spark, folder):
+    return usage.session_funnel_pages(qa.dedup_events(_events(spark, folder)))
+
+
+def artist_plays_by_level(spark, folder):
+    return usage.artist_plays_by_level(_songplay(spark, folder), _songs(spark, folder))
+
+
+def play_cube(spark, folder):
+    return usage.play_cube(star_join(spark, folder))
+
+
+def concurrent_sessions(spark, folder):
+    return usage.concurrent_sessions(an.sessions_summary(_events(spark, folder)))
+
+
+def reconcile_log_files(spark, folder):
+    required = ["ts", "userId", "level", "sessionId", "location", "userAgent"]
+    return usage.reconcile_log_files(stg.parse_event_lines(_landing(spark, folder)), _songs(spark, folder), required)
+
+
 # -- quality ------------------------------------------------------------------------------------
 
 def ambiguous_title_matches(spark, folder):

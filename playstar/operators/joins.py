@@ -2,18 +2,17 @@
 
 A many-to-many join on a key such as a song title sends every row of a key to one task. If one
 title holds a tenth (or a third) of all events, that task does a tenth (or a third) of the work.
-:func:`skew_safe_join` finds such hot keys exactly - a key holding at least ``min_share`` of the
-rows; at most ``1 / min_share`` keys can, so the list collected to the driver is bounded - and
-spreads each one over ``salts`` tasks: the big side's rows of a hot key get a salt from a hash of
-the row, and the other side's rows of that key are copied once per salt. Cold keys join as
-usual. Every pair is produced exactly once.
+:func:`skew_safe_join` finds such hot keys in one pass with a top-k sketch and spreads each one
+over ``salts`` tasks: the big side's rows of a hot key get a salt from a hash of the row, and the
+other side's rows of that key are copied once per salt. Cold keys join as usual. Every pair is
+produced exactly once, whichever keys the sketch reports.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KeyPairs = list[tuple[str, str]]
@@ -27,27 +26,27 @@ def _as_pairs(big_key: str | list[str], small_key: str | list[str]) -> KeyPairs:
     return list(zip(bk, sk))
 
 
-def hot_keys(df: DataFrame, keys: str | list[str], min_share: float) -> list[tuple]:
-    """Key tuples holding at least ``min_share`` of the rows whose keys are all non-NULL."""
+def hot_share(spark: SparkSession) -> float:
+    """The share of rows from which a key is hot: five times an average task's, within limits
+    that keep the list of hot keys short."""
+    return min(0.02, max(0.0005, 5 / int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def hot_keys(df: DataFrame, keys: str | list[str], min_share: float) -> list[int]:
+    """Hashes of the keys that hold about ``min_share`` of the rows or more; rows with a NULL
+    among their keys don't count. At most ``2 / min_share`` are returned."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
     keys = [keys] if isinstance(keys, str) else list(keys)
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = df.select(*keys).where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    rows = counts.where(F.col("_n") >= F.lit(min_share * total)).select(*keys).collect()
-    return [tuple(r) for r in rows]
-
-
-def _matches(cols: list[str], hot: list[tuple]) -> Column:
-    if len(cols) == 1:
-        return F.col(cols[0]).isin([h[0] for h in hot])
-    return reduce(
-        lambda a, b: a | b,
-        [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(cols, h)]) for h in hot],
-    )
+    most = int(2 / min_share)
+    hashed = df.where(present).select(F.xxhash64(*keys).alias("_k"))
+    found = hashed.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(_k, {most}, {10 * most})").alias("top")).first()
+    return [r["item"] for r in found["top"] or [] if r["count"] >= min_share * found["n"]]
+
+
+def _matches(cols: list[str], hot: list[int]) -> Column:
+    return F.xxhash64(*cols).isin(hot)
 
 
 def skew_safe_join(
@@ -56,9 +55,8 @@ def skew_safe_join(
     big_key: str | list[str],
     small_key: str | list[str],
     how: str = "inner",
-    min_share: float = 0.02,
+    min_share: float | None = None,
     salts: int | None = None,
-    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """``big`` joined to ``small`` on equal keys (NULL never matches).
 
@@ -69,8 +67,7 @@ def skew_safe_join(
     pairs = _as_pairs(big_key, small_key)
     big_cols, small_cols = [p[0] for p in pairs], [p[1] for p in pairs]
     cond = reduce(lambda a, b: a & b, [F.col(b) == F.col(s) for b, s in pairs])
-    if hot is None:
-        hot = hot_keys(big, big_cols, min_share)
+    hot = hot_keys(big, big_cols, min_share or hot_share(big.sparkSession))
     if not hot:
         return big.join(small, cond, how)
     if salts is None:

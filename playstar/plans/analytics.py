@@ -212,16 +212,16 @@ def nearest_rank_percentiles(
 ) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at 1-based position ceil(p * n).
 
-    Rows are first counted per (group, value), so the ordered pass runs over distinct values,
-    not rows; a group's size then costs nothing beyond its number of distinct values.
+    Values are counted first, then added up per whole number, so that no task has to order more
+    than the values between two whole numbers.
     """
-    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = counted.select(
-        group, value, "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(group)).alias("_n"),
-    )
+    unit = F.floor(value).alias("_unit")
+    counted = df.groupBy(group, value, unit).agg(F.count(F.lit(1)).alias("_c"))
+    units = counted.groupBy(group, "_unit").agg(F.sum("_c").alias("_u"))
+    upto = Window.partitionBy(group).orderBy("_unit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = units.select(group, "_unit", (F.sum("_u").over(upto) - F.col("_u")).alias("_before"), F.sum("_u").over(Window.partitionBy(group)).alias("_n"))
+    within = Window.partitionBy(group, "_unit").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counted.join(before, [group, "_unit"]).select(group, value, "_n", (F.col("_before") + F.sum("_c").over(within)).alias("_cum"))
     picks = []
     for name, p in probs.items():
         rank = F.ceil(F.lit(p) * F.col("_n"))

@@ -79,6 +79,7 @@ class SongplayEtl:
         for spec in ALL_TABLES + (QUARANTINE,):
             self.wh.drop_table(spec)
         self.wh.new_generation()
+        self.wh.fit(max(self.landing.log_lines.count(), self.landing.track_files.count()))
         for spec in ALL_TABLES + (QUARANTINE,):
             self.wh.create_table(spec)
 

@@ -222,7 +222,8 @@ class SongplayByDay:
         version = _new_id()
         dated = songplay.withColumn("play_date", F.to_date("start_time")).withColumn("v", F.lit(version))
         # Append mode only adds files: data/play_date=D/v=<version>/...
-        dated.repartition("play_date").write.mode("append").partitionBy("play_date", "v").parquet(
+        # Days with many plays are split over several tasks and files.
+        dated.hint("rebalance", "play_date").write.mode("append").partitionBy("play_date", "v").parquet(
             f"{self.root}/data"
         )
         dates = dated.select("play_date").distinct().withColumn("version", F.lit(version))
@@ -238,6 +239,6 @@ class SongplayByDay:
         """The stored fact, or only the given dates, reading only their current folders."""
         picks = [(d, v) for d, v in self.current() if dates is None or d in dates]
         if not picks:
-            raise ValueError("no stored dates")
+            return self.spark.createDataFrame([], "play_date date")
         paths = [f"{self.root}/data/play_date={d.isoformat()}/v={v}" for d, v in picks]
         return self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths).drop("v")

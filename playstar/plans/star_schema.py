@@ -30,7 +30,7 @@ def _required(spec) -> list[str]:
     return [c for c in spec.not_null_columns if c != spec.identity]
 
 
-def songplay_pairs(events: DataFrame, songs: DataFrame, min_share: float = 0.02) -> DataFrame:
+def songplay_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Every (event, catalogue record) pair with ``song == title`` exactly, as fact columns.
 
     Any page counts, NULL titles match nothing, and a title held by k records (copies
@@ -43,7 +43,7 @@ def songplay_pairs(events: DataFrame, songs: DataFrame, min_share: float = 0.02)
         F.col("song_id").alias("_song_id"),
         F.col("artist_id").alias("_artist_id"),
     ).where(F.col("_title").isNotNull())
-    joined = skew_safe_join(e, s, "song", "_title", "inner", min_share=min_share)
+    joined = skew_safe_join(e, s, "song", "_title", "inner")
     return joined.select(
         epoch_ms_to_timestamp(F.col("ts")).alias("start_time"),
         F.col("userId").cast("string").alias("user_id"),

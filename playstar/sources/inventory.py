@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.sources.json_records import is_blank, strict_document
+from playstar.sources.json_records import is_blank, strict_document, take_last_of_repeated_keys
 
 
 def list_source_files(log_lines: DataFrame, track_files: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def limit_rows(log_lines: DataFrame, files: int = 5, lines: int = 3) -> DataFram
 
 def _object_lines(log_lines: DataFrame) -> DataFrame:
     doc, one_object = strict_document(F.col("line"))
-    return log_lines.where(~is_blank(F.col("line"))).select(
-        "file_path", F.when(one_object, doc).alias("_doc")
-    ).where(F.col("_doc").isNotNull())
+    take_last_of_repeated_keys(log_lines.sparkSession)
+    documents = log_lines.where(~is_blank(F.col("line"))).select("file_path", F.when(one_object, doc).alias("_doc"))
+    return documents.where(F.col("_doc").isNotNull())
 
 
 def _kind(v) -> F.Column:

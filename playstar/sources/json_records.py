@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,14 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(BLANK_PATTERN)
 
 
+def take_last_of_repeated_keys(spark: SparkSession) -> None:
+    """From now on in this session, an object may repeat a key, and its last value counts.
+
+    The setting stays, as Spark reads it again whenever it makes or copies a plan.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_document(text: Column) -> tuple[Column, Column]:
     """(document, is_one_object) for JSON text.
 
@@ -107,16 +115,9 @@ def parse_records(
     ``keep`` names input columns carried along (file path, line number, raw text...).
     ``_reason`` is NULL for an accepted record.
     """
-    conf, setting = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
-    before = conf.get(setting)
-    conf.set(setting, "true")  # of a repeated key the last value counts; read when the plan is made
-    try:
-        return _parsed_records(df, text_col, bindings, byte_limits or {}, list(keep or []))
-    finally:
-        conf.set(setting, before)
-
-
-def _parsed_records(df: DataFrame, text_col: str, bindings: list[Binding], byte_limits: dict[str, int], keep: list[str]) -> DataFrame:
+    keep = list(keep or [])
+    byte_limits = byte_limits or {}
+    take_last_of_repeated_keys(df.sparkSession)
     text = F.col(text_col)
     doc, one_object = strict_document(text)
     staged = df.select(

@@ -26,7 +26,7 @@ from playstar.llm.words import owners, per_text, text_function
 #: How byte-level tokenizers cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct chunks whose codes a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Longest piece, in bytes, that is coded together with others.
 SHORT = 48
 NEVER = 1 << 30
@@ -309,6 +309,6 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> D
             [pa.ListArray.from_arrays(pa.array(begins), pa.array(codes.values)), pa.array(bpe.decode(codes), pa.string())], ["ids", "decoded"]
         )
 
-    coded = text_function(code, "struct<ids:array<int>,decoded:string>")
+    coded = text_function(code, "struct<ids:array<int>,decoded:string>", after=lambda: _loaded(name).forget())
     docs = docs.drop("ids", "decoded")
     return docs.withColumn("_coded", coded(text)).select(*docs.columns, "_coded.*")

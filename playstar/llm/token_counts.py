@@ -115,4 +115,5 @@ def with_token_counts(docs: DataFrame, model_file: str, text: str = "text") -> D
     """
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rsplit("/", 1)[-1]
-    return docs.withColumn("n_tokens", w.text_function(lambda texts: pa.array(_loaded(name).count(texts)), "bigint")(text))
+    count = w.text_function(lambda texts: pa.array(_loaded(name).count(texts)), "bigint", after=lambda: _loaded(name).known.clear())
+    return docs.withColumn("n_tokens", count(text))

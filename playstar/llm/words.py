@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playstar.session import shared_dir
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 BLOCK = 1 << 20  # bytes hashed at a time
 
 _BYTE = np.arange(256)
@@ -77,18 +77,23 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_function(measure: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(measure: Callable[..., pa.Array], returns: str, after: Callable[[], None] = lambda: None) -> Callable[..., Column]:
     """A column function out of ``measure``, which takes an array of texts (and arrays of other
     columns beside it) and gives as many results of the SQL type ``returns``.
 
     Spark keeps the other columns of a row to itself: only the arguments travel to Python. It
     is marked as nondeterministic so that a filter on its result doesn't compute it twice.
+    ``after`` runs at the end of each task, to let go of what a worker would else keep while idle.
     """
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for cut in pieces(batch[0]):
-                yield measure(*(column[cut] for column in batch))
+        try:
+            for batch in batches:
+                for cut in pieces(batch[0]):
+                    yield measure(*(column[cut] for column in batch))
+        finally:
+            after()
+            pa.default_memory_pool().release_unused()
 
     def run_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from run((batch,) for batch in batches)

@@ -2,9 +2,10 @@
 
 The counts of words and word pairs in the training texts are reduced to powers of two. A filter
 holds, for each of them, one entry per power up to its own, so a count is read back by asking for one
-entry after the other until one is missing. The filter goes to every worker, and its size is
-bounded: beyond the bound the rarest entries stay out. Beside the model's score stands a plain
-baseline from exact word counts; workers hold the common words, and only rare ones are joined.
+entry after the other until one is missing. The filter is cut into segments by ranges of keys. It
+grows with the training texts and no worker holds all of it: the distinct words and pairs of each
+piece of text go to their segments, and their levels come back. Beside the model's score stands a
+plain baseline from exact word counts; workers hold the common words, and only rare ones are joined.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from playstar.llm import words as w
 
 END = np.uint64(0x1E3D5F7B9A8C6E41)  # the token that ends every text
 HEAD = 500_000  # common words that every worker holds, at most
-PART_TOKENS = 2 << 20
+PART_TOKENS = 2 << 20  # of the training texts, at most, for each segment of the filter
+PIECE = 4 << 20  # bytes of text that are counted, or ask for their counts, together
 BITS, HASHES = 12, 4  # of the filter, for each entry
 PAIR_SHARE = 0.2  # weight of word pairs in a word's probability
 
@@ -49,19 +51,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
 
 
-def _count_runs(part_bits: int):
+def _by_part(keys: np.ndarray, part_bits: int) -> list[slice]:
+    """Where each part of the key space lies in sorted keys."""
+    ends = np.searchsorted(keys, np.array([k << (64 - part_bits) for k in range(1, 1 << part_bits)], np.uint64))
+    return [slice(a, b) for a, b in zip([0, *ends.tolist()], [*ends.tolist(), len(keys)])]
+
+
+def _count_runs(part_bits: int, most: int):
     """Words and pairs as packed arrays, a row for each part of the key space: 32 bits of each key
     and, apart, the counts."""
-    edges = np.array([k << (64 - part_bits) for k in range(1, 1 << part_bits)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cut in w.pieces(batch.column(0)):
+            for cut in w.pieces(batch.column(0), most):
                 singles, pairs = _keys(tokens(batch.column(0)[cut]))
                 keys, counts = np.unique(np.concatenate([singles, pairs[pairs > 0]]), return_counts=True)
-                ends = np.searchsorted(keys, edges)
-                rows = [(k.tobytes(), c.tobytes()) for k, c in zip(np.split(_short(keys, part_bits), ends), np.split(counts.astype(np.uint32), ends))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), *map(pa.array, zip(*rows))], ["part", "keys", "counts"])
+                short, counts = _short(keys, part_bits), counts.astype(np.uint32)
+                rows = [(k, short[at].tobytes(), counts[at].tobytes()) for k, at in enumerate(_by_part(keys, part_bits)) if at.start < at.stop]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
 
     return count
 
@@ -71,91 +78,105 @@ def _short(keys: np.ndarray, part_bits: int) -> np.ndarray:
     return ((keys << np.uint64(part_bits)) >> np.uint64(33) << np.uint64(1) | keys & np.uint64(1)).astype(np.uint32)
 
 
-def _levels(rows: pd.DataFrame) -> pd.DataFrame:
-    """The level of each word and of each pair seen twice: 1 for a count of 1, 2 for 2 and 3, ..."""
-    keys, at = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint32), return_inverse=True)
-    counts = np.bincount(at, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys))
-    level = np.frexp(counts)[1].astype(np.uint8)
-    kept = (level > 1) | (keys & 1 == 0)
-    entries = np.bincount(level[kept], level[kept], 64).astype(np.int64).tolist()
-    return pd.DataFrame({"part": [rows.part.iloc[0]], "keys": [keys[kept].tobytes()], "levels": [level[kept].tobytes()], "entries": [entries]})
-
-
 def _places(keys: np.ndarray, level: int, k: int, size: int) -> np.ndarray:
     """The bit, in a segment of ``size`` bits, that the k-th hash of an entry sets."""
     return w.mixed(keys.astype(np.uint64) * np.uint64(128) + np.uint64(level * HASHES + k + 1)) % np.uint64(size)
 
 
-class Filter(NamedTuple):
-    part_bits: int
-    size: int  # of a part's segment, in bits
-    bits: np.ndarray
-
-    def level(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level up to which each key has all entries."""
-        out = np.zeros(len(keys), np.int64)
-        segment = (keys >> np.uint64(64 - self.part_bits)) * np.uint64(self.size // 8) if self.part_bits else np.zeros(len(keys), np.uint64)
-        short, open_ = _short(keys, self.part_bits), np.arange(len(keys))
-        for level in range(1, 32):
-            for k in range(HASHES):
-                place = _places(short[open_], level, k, self.size)
-                byte = self.bits[segment[open_] + (place >> np.uint64(3))]
-                open_ = open_[(byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-            if not len(open_):
-                break
-            out[open_] = level
-        return out
-
-
-def build_filter(texts: DataFrame, total: int, most_bytes: int = 128 << 20) -> Filter:
-    """The filter over ``texts``, one column with ``total`` tokens."""
-    part_bits = max(0, (total // PART_TOKENS).bit_length())
-    packed = texts.mapInArrow(_count_runs(part_bits), "part int, keys binary, counts binary")
-    runs = w.settled(packed.groupBy("part").applyInPandas(_levels, "part int, keys binary, levels binary, entries array<bigint>"))
-    per_level = {r.pos: r.n for r in runs.select(F.posexplode("entries").alias("pos", "n")).groupBy("pos").agg(F.sum("n").alias("n")).collect()}
-    least = next(k for k in range(1, 65) if sum(n for level, n in per_level.items() if level >= k) * BITS <= 8 * most_bytes)
-    entries = sum(n for level, n in per_level.items() if level >= least)
-    size = 8 * max(8, -(-entries * BITS // (8 << part_bits)))
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for row in rows.itertuples():
-                keys, levels = np.frombuffer(row.keys, np.uint32), np.frombuffer(row.levels, np.uint8)
-                bits = np.zeros(size, bool)
-                for level in range(1, int(levels.max(initial=0)) + 1):
-                    for k in range(HASHES):
-                        bits[_places(keys[levels >= max(level, least)], level, k, size)] = True
-                yield pd.DataFrame({"part": [row.part], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    bits = np.zeros((1 << part_bits, size // 8), np.uint8)
-    for row in runs.mapInPandas(fill, "part int, bits binary").toLocalIterator():
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return Filter(part_bits, size, bits.ravel())
+def _segment(rows: pd.DataFrame) -> pd.DataFrame:
+    """The filter's segment for a part: 1 entry for a count of 1, 2 for 2 and 3, 3 for 4 to 7, ..."""
+    keys, at = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint32), return_inverse=True)
+    levels = np.frexp(np.bincount(at, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys)))[1]
+    size = 8 * max(8, -(-int(levels.sum()) * BITS // 8))
+    bits = np.zeros(size, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for k in range(HASHES):
+            bits[_places(keys[levels >= level], level, k, size)] = True
+    return pd.DataFrame({"part": [rows.part.iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+def build_filter(texts: DataFrame, part_bits: int) -> DataFrame:
+    """The filter over ``texts``, one column: a row for each part that has a word or pair."""
+    packed = texts.mapInArrow(_count_runs(part_bits, PIECE), "part int, keys binary, counts binary")
+    return w.settled(packed.groupBy("part").applyInPandas(_segment, "part int, bits binary"))
+
+
+def levels(segment: bytes, keys: np.ndarray) -> np.ndarray:
+    """The highest level up to which each key, as its part has it, has all entries."""
+    bits, out, open_ = np.frombuffer(segment, np.uint8), np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for level in range(1, 64):
+        for k in range(HASHES):
+            place = _places(keys[open_], level, k, 8 * len(bits))
+            open_ = open_[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        if not len(open_):
+            break
+        out[open_] = level
+    return out
+
+
+def _asked(part_bits: int):
+    """The distinct words and pairs of a piece of text, a row for each part of the key space."""
+
+    def ask(piece: pa.Table) -> pa.Table:
+        keys = np.unique(np.concatenate(_keys(tokens(piece.column(2).combine_chunks()))))
+        short = _short(keys, part_bits)
+        rows = [(k, short[at].tobytes()) for k, at in enumerate(_by_part(keys, part_bits)) if at.start < at.stop]
+        parts, packed = zip(*rows)
+        return pa.table({"piece": pa.array([piece.column(0)[0].as_py()] * len(rows), pa.int64()), "part": pa.array(parts, pa.int32()), "keys": pa.array(packed, pa.binary())})
+
+    return ask
+
+
+def _answered(asked: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
+    """The levels of all keys that pieces ask a segment for."""
+    keys, at = np.unique(np.frombuffer(b"".join(asked["keys"]), np.uint32), return_inverse=True)
+    found = (levels(segment.bits.iloc[0], keys) if len(segment) else np.zeros(len(keys), np.uint8))[at]
+    ends = np.cumsum(asked["keys"].str.len().to_numpy(np.int64) // 4)[:-1] if len(asked) else []
+    return pd.DataFrame({"piece": asked.piece, "part": asked.part, "levels": [x.tobytes() for x in np.split(found, ends)][: len(asked)]})
 
 
 class Model(NamedTuple):
-    filter: Filter
     tokens: int
     discount: float  # taken from every word's count for the words not seen
     unseen: float  # the count that each of these gets
-    head: np.ndarray  # common words, sorted
-    head_counts: np.ndarray
 
-    def log_probabilities(self, found: w.Words) -> np.ndarray:
-        """Of every token after the one before it, to base 10."""
+    def log_probabilities(self, found: w.Words, levels: np.ndarray) -> np.ndarray:
+        """Of every token after the one before it, to base 10; ``levels`` are those of the distinct
+        words and pairs in the order of their keys."""
         singles, pairs = _keys(found)
-        distinct, at = np.unique(singles, return_inverse=True)
-        counts = _expected(self.filter.level(distinct))[at]
+        _, at = np.unique(np.concatenate([singles, pairs]), return_inverse=True)
+        expected = _expected(levels)[at]
+        counts, together = expected[: len(singles)], expected[len(singles) :]
         share = np.where(counts > 0, counts - self.discount, self.unseen) / max(self.tokens, 1)
         both = np.zeros(len(pairs))
-        both[1:] = np.minimum(_expected(self.filter.level(pairs[1:])) / np.maximum(counts[:-1], 1), 1)
+        both[1:] = np.minimum(together[1:] / np.maximum(counts[:-1], 1), 1)
         both[pairs == 0] = 0
         return np.log10(PAIR_SHARE * both + (1 - PAIR_SHARE) * share)
 
+    def score(self, piece: pa.Table, answers: pa.Table) -> pa.Table:
+        """The log10 probability of each text of a piece."""
+        found = tokens(piece.column(2).combine_chunks())
+        packed = answers.sort_by("part").column("levels").to_pylist()
+        logs = self.log_probabilities(found, np.frombuffer(b"".join(packed), np.uint8))
+        return pa.table({"_row": piece.column(1), "score": w.per_text(logs, found.begins)})
+
+
+def _model_scores(rows: DataFrame, segments: DataFrame, part_bits: int, blocks: int, model: Model) -> DataFrame:
+    """(``_row``, ``score``) for ``rows`` of a piece, a row number and a text.
+
+    Each segment is there once for each of ``blocks`` groups of pieces, so that none has to answer
+    for many more texts than it was made from.
+    """
+    pieces = rows.groupBy("piece")
+    asked = pieces.applyInArrow(_asked(part_bits), "piece bigint, part int, keys binary").withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
+    copies = segments.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    answers = asked.groupBy("part", "block").cogroup(copies.groupBy("part", "block")).applyInPandas(_answered, "piece bigint, part int, levels binary")
+    return pieces.cogroup(answers.groupBy("piece")).applyInArrow(lambda piece, answers: model.score(piece, answers), "_row bigint, score double")
+
 
 def _expected(level: np.ndarray) -> np.ndarray:
     """The mean of the counts that a level stands for."""
-    return np.where(level > 0, 1.5 * 2.0 ** (level - 1) - 0.5, 0.0)
+    return np.where(level > 0, 0.75 * 2.0**level - 0.5, 0.0)
 
 
 def with_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -178,31 +199,35 @@ def with_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     words = head.word.to_numpy().view(np.uint64)
     order = np.argsort(words)
     discount = once / (once + 2 * twice) if once else 0.5
-    model = Model(build_filter(texts, total), total, discount, discount * max(distinct, 1) / (distinct + 1), words[order], head["count"].to_numpy(np.float64)[order])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        model, found = shared.value, tokens(texts)
-        at = np.minimum(np.searchsorted(model.head, found.hashes), max(len(model.head) - 1, 0))
-        common = model.head[at] == found.hashes if len(model.head) else np.zeros(len(found.hashes), bool)
+    model = Model(total, discount, discount * max(distinct, 1) / (distinct + 1))
+    part_bits = (total // PART_TOKENS).bit_length()
+    segments = build_filter(texts, part_bits)
+    shared = docs.sparkSession.sparkContext.broadcast((words[order], head["count"].to_numpy(np.float64)[order]))
+
+    def look_up(texts: pa.Array, rows: pa.Array) -> pa.Array:
+        (head, head_counts), found = shared.value, tokens(texts)
+        at = np.minimum(np.searchsorted(head, found.hashes), max(len(head) - 1, 0))
+        common = head[at] == found.hashes if len(head) else np.zeros(len(found.hashes), bool)
         logs = np.zeros(len(at))
-        logs[common] = np.log10(model.head_counts[at[common]] + 0.1)
+        logs[common] = np.log10(head_counts[at[common]] + 0.1)
         ends = np.concatenate([[0], np.cumsum(~common)])[found.begins].astype(np.int32)
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.diff(found.begins)), pa.array(w.per_text(common, found.begins)), pa.array(w.per_text(logs, found.begins)),
-                pa.array(w.per_text(model.log_probabilities(found), found.begins)),
+                pa.array(np.full(len(texts), rows[0].as_py())),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(found.hashes[~common].view(np.int64))),
             ],
-            ["n_tokens", "common", "logs", "score", "rare"],
+            ["n_tokens", "common", "logs", "piece", "rare"],
         )
 
-    scored = docs.withColumn("_s", w.text_function(score, "struct<n_tokens:bigint,common:bigint,logs:double,score:double,rare:array<bigint>>")(text))
-    scored = w.settled(scored.withColumn("_row", F.monotonically_increasing_id()))
+    measure = w.text_function(look_up, "struct<n_tokens:bigint,common:bigint,logs:double,piece:bigint,rare:array<bigint>>", most=PIECE)
+    scored = w.settled(docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_s", measure(text, "_row")))
+    asking = scored.agg(F.sum("_s.n_tokens")).first()[0] or 0
+    likely = _model_scores(scored.select("_s.piece", "_row", text), segments, part_bits, 1 + asking // max(total, PART_TOKENS), model)
     rare = scored.select("_row", F.explode("_s.rare").alias("word")).join(vocabulary, "word").groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("count") + 0.1)).alias("_logs"))
     known = F.coalesce("_known", F.lit(0)) + F.col("_s.common")
     every = float(np.log10(total + 0.1 * (distinct + 1)))
     base = F.col("_s.logs") + F.coalesce("_logs", F.lit(0.0)) - (F.col("_s.n_tokens") - known) - F.col("_s.n_tokens") * every
-    return scored.join(rare, "_row", "left").select(
-        *docs.columns, "_s.n_tokens", known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), "_s.score"
+    return scored.join(rare, "_row", "left").join(likely, "_row").select(
+        *docs.columns, "_s.n_tokens", known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), likely.score
     )

@@ -77,9 +77,10 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_function(measure: Callable[..., pa.Array], returns: str, after: Callable[[], None] = lambda: None) -> Callable[..., Column]:
+def text_function(measure: Callable[..., pa.Array], returns: str, after: Callable[[], None] = lambda: None, most: int = PIECE_BYTES) -> Callable[..., Column]:
     """A column function out of ``measure``, which takes an array of texts (and arrays of other
-    columns beside it) and gives as many results of the SQL type ``returns``.
+    columns beside it) and gives as many results of the SQL type ``returns``. It gets at most
+    ``most`` bytes of text at a time, or one longer text.
 
     Spark keeps the other columns of a row to itself: only the arguments travel to Python. It
     is marked as nondeterministic so that a filter on its result doesn't compute it twice.
@@ -89,7 +90,7 @@ def text_function(measure: Callable[..., pa.Array], returns: str, after: Callabl
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         try:
             for batch in batches:
-                for cut in pieces(batch[0]):
+                for cut in pieces(batch[0], most):
                     yield measure(*(column[cut] for column in batch))
         finally:
             after()

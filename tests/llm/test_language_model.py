@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playstar.llm import language_model as lm
@@ -41,10 +43,30 @@ def test_nothing_to_learn_from(spark):
 
 def test_filter_reads_counts_back(spark):
     text = " ".join(word for k in range(12) for word in [f"w{k}"] * 2**k)
-    texts = spark.createDataFrame([(text,)], "text string")
-    found = lm.build_filter(texts, 2**12)
-    import numpy as np
-    import pyarrow as pa
-
+    (segment,) = lm.build_filter(spark.createDataFrame([(text,)], "text string"), 0).collect()
     keys, _ = lm._keys(lm.tokens(pa.array([" ".join(f"w{k}" for k in range(12))])))
-    assert found.level(keys[:12]).tolist() == list(np.arange(12) + 1)
+    assert lm.levels(segment.bits, lm._short(keys[:12], 0)).tolist() == list(np.arange(12) + 1)
+
+
+def test_every_word_and_pair_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PART_TOKENS", 300)  # many segments, several copies of each
+    monkeypatch.setattr(lm, "PIECE", 5000)
+    running = prose(7, 12_000).split()
+    texts = [" ".join(running[k : k + 300]) for k in range(0, 12_000, 300)] + ODD[:8]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    got = {r.doc_id: r.score for r in lm.with_scores(docs, docs.where("doc_id < 10")).collect()}
+    known = [_tokens(text) for text in texts[:10]]
+    words, pairs = Counter(t for text in known for t in text), Counter(p for text in known for p in zip(text, text[1:]))
+    assert sum(n == 1 for n in pairs.values()) > 500
+    once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice)
+
+    def about(n: int) -> float:
+        return 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0.0
+
+    for k, text in enumerate(map(_tokens, texts)):
+        total = 0.0
+        for before, word in zip([None, *text], text):
+            share = (about(words[word]) - discount if words[word] else discount * len(words) / (len(words) + 1)) / sum(words.values())
+            total += math.log10(0.2 * min(about(pairs[before, word]) / max(about(words[before]), 1), 1) + 0.8 * share)
+        assert math.isclose(got[k], total, rel_tol=0.02)  # a filter finds a few pairs that it doesn't hold

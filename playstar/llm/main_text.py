@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 
 from playstar.llm import words as w
 
-#: Elements whose content is never shown as text of the page.
-HIDDEN = set("head script style template noscript svg math iframe object select textarea button canvas audio video map".split())
+#: Elements whose content is never shown as text of the page. A head needs no end tag, and all text
+#: that can be in it is in one of these.
+HIDDEN = set("title script style template noscript svg math iframe object select textarea button canvas audio video map".split())
+#: Those that last to the end of the page if nothing ends them, and those that may end in their own tag.
+RAW, DRAWN = {"script", "style"}, {"svg", "math"}
 #: Elements that start and end a block.
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = {"hr"}
@@ -66,6 +69,7 @@ class Tree:
         open_ = [("", self.node(-1, ("root",)))]
         parts: list[str] = []
         linked, in_link, at = 0, False, 0
+        endless: set[str] = set()  # hidden elements that have no end tag in the rest of the page
 
         def end_block() -> None:
             nonlocal linked
@@ -87,9 +91,15 @@ class Tree:
             if not tag[2]:
                 continue
             name, ends = tag[2].lower(), bool(tag[1])
-            if name in HIDDEN and not ends:
-                close = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-                at = close.end() if close else len(html)
+            if name in HIDDEN:
+                if ends or name in endless or (name in DRAWN and tag[3].endswith("/")):
+                    continue
+                if close := re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at):
+                    at = close.end()
+                elif name in RAW:
+                    at = len(html)
+                else:
+                    endless.add(name)
             elif name == "a":
                 in_link = not ends
             elif name == "br":

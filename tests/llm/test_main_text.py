@@ -29,6 +29,13 @@ def test_articles_without_their_frame(spark):
     assert with_main_text(pages.limit(0), train(pages.limit(0))).count() == 0
 
 
+def test_hidden_elements_without_an_end_tag(spark):
+    data, expected = _pages(6)
+    changes = [("</head>", ""), ("</head><body>", ""), ("<h1>", "<svg/><h1>"), ("<h1>", '<math class="a" /><h1>'), ("<h1>", "<noscript><h1>"), ("<footer>", "<script>var a = '<p>';")]
+    pages = spark.createDataFrame([(k, html.replace(*change)) for (k, html), change in zip(data, changes)], "page_id int, html string")
+    assert [r.text for r in with_main_text(pages, weights({})).orderBy("page_id").collect()] == expected
+
+
 def test_marginals_equal_the_sum_over_all_states():
     tree = Tree()
     tree.add_page("<div class=content><p>one two</p><aside>menu</aside></div><p>three")

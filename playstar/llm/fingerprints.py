@@ -1,8 +1,9 @@
 """Document fingerprints from spot signatures.
 
 Common words such as "the" or "der" are found all over running text. Each of them is an anchor, and
-the two content words after it form a chain. The hashed chains of a text are its signature; moving,
-cutting or adding a passage changes only the chains in it. Two signatures are compared by their
+the two content words after it form a chain. Where a text has no such words, as in tables and other
+languages, chosen words cut it into chains that leave nothing out. The hashed chains of a text are its
+signature; moving, cutting or adding a passage changes only the chains in it. Two signatures are compared by their
 Jaccard similarity, which their lengths alone bound from above.
 """
 
@@ -27,18 +28,59 @@ als am auf aus bei das dass dem den der des die ein eine einer es für hat ich i
 au aux avec ce ces dans de des du elle en est et il la le les leur mais ne ou par pas plus pour que qui sa se ses son sont sur un une
 al como con del el ella era esta este fue las lo los más no para pero por se su sus una y
 """.split()
-_ANCHOR = np.unique(w.words(pa.array([word + end for word in ANCHORS for end in ("", ",", ".")])).hashes)
+_ANCHOR = np.unique(w.words(pa.array(ANCHORS)).hashes)
+_MARK = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
+SPARSE = 8  # words in a row without an anchor that are cut into chains of their own
 BITS = 24  # of a chain's hash, four characters in a fingerprint
 
 
+def _anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which words are anchors, whatever punctuation is around them."""
+    mark = _MARK[data]
+    for lead, after, length in ((0xC2, None, 2), (0xE2, 0x80, 3), (0xE3, 0x80, 3)):  # such as «, “ and 「
+        at = np.flatnonzero(data == lead)
+        at = at if after is None else at[data[at + 1] == after]
+        for k in range(length):
+            mark[at + k] = True
+    letters = np.flatnonzero(~mark & ~w.SPACE[data])
+    first, last = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
+    marked = np.flatnonzero((last > first) & (mark[starts] | mark[ends - 1]))
+    plain = hashes.copy()
+    plain[marked] = w.span_hashes(data, letters[first[marked]], letters[last[marked] - 1] + 1)
+    return np.isin(plain, _ANCHOR)
+
+
+def _sparse_chains(found: w.Words, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each chain in passages without anchors.
+
+    A passage is at least ``SPARSE`` words long, or a whole text. About every fourth word begins a
+    chain, by its own hash, and a chain goes on to the next one's first word.
+    """
+    owner, n = w.owners(found.begins), np.diff(found.begins)
+    new_text = np.zeros(len(owner) + 1, bool)
+    new_text[found.begins] = True
+    edge = new_text[:-1].copy()
+    edge[1:] |= anchor[1:] != anchor[:-1]
+    begins = np.flatnonzero(edge)
+    lengths = np.diff(begins, append=len(owner))
+    sparse = np.repeat(~anchor[begins] & ((lengths >= SPARSE) | (lengths == n[owner[begins]])), lengths)
+    after = np.where(new_text[1:], np.uint64(0), np.append(found.hashes[1:], np.uint64(0))[: len(owner)])
+    starts = np.flatnonzero(edge | (found.hashes & np.uint64(3) == 0))
+    chains = w.mixed(np.add.reduceat(w.mixed(found.hashes * np.uint64(3) + after), starts)) if len(starts) else found.hashes
+    return owner[starts[sparse[starts]]], chains[sparse[starts]]
+
+
 def signatures(texts: pa.Array) -> w.Words:
     """The distinct hashed chains of each text, sorted.
 
     The first two words of a text are a chain too, whatever they are, so every text with a word
     has one. A chain at the end of a text may be a single word.
     """
-    found = w.words(texts, lower=True)
-    anchor = np.isin(found.hashes, _ANCHOR)
+    data, text_begins = w.text_bytes(texts)
+    data = w.LOWER[data]
+    word_starts, word_ends = w.word_spans(data, text_begins)
+    found = w.Words(w.span_hashes(data, word_starts, word_ends), np.searchsorted(word_starts, text_begins))
+    anchor = _anchors(data, word_starts, word_ends, found.hashes)
     owner = w.owners(found.begins)
     n = np.diff(found.begins)
 
@@ -54,7 +96,7 @@ def signatures(texts: pa.Array) -> w.Words:
     spots, first = spots[first < len(content)], first[first < len(content)]
     first = first[owner[content[first]] == owner[spots]]
     starts = found.begins[:-1][n > 0]
-    of, hashes = map(np.concatenate, zip(chains(first, content), chains(starts, np.arange(len(owner)))))
+    of, hashes = map(np.concatenate, zip(chains(first, content), chains(starts, np.arange(len(owner))), _sparse_chains(found, anchor)))
     keys = of.astype(np.uint64) << np.uint64(BITS) | hashes >> np.uint64(64 - BITS)
     keys = np.unique(keys)
     return w.Words(keys & np.uint64((1 << BITS) - 1), np.searchsorted(keys >> np.uint64(BITS), np.arange(len(n) + 1)))

@@ -36,3 +36,18 @@ def test_likeness_is_jaccard_and_prunes_by_length():
     expected = [len(x & y) / len(x | y) if x | y else 1.0 for x, y in zip(sets[:4], sets[4:])]
     assert likeness(a, b).tolist() == expected
     assert likeness(a, b, least=0.9).tolist() == [0, 0, 1, 0]
+
+
+def test_texts_without_common_words_are_covered():
+    start = [f"k{k}" for k in range(60)]
+    changed = [[*start[:at], "other", *start[at + 1 :]] for at in range(60)]
+    a = signatures(pa.array([" ".join(start)] * 60 + ["x y z q"]))
+    b = signatures(pa.array([*map(" ".join, changed), "x y z r"]))
+    assert all(0.5 < x < 1 for x in likeness(a, b)[:60]) and likeness(a, b)[60] < 1
+    assert likeness(a, signatures(pa.array([" ".join(start[:2] + [f"m{k}" for k in range(58)])] * 61))).max() < 0.2
+
+
+def test_punctuation_around_common_words():
+    for left, right in ('""', "()", "«»", "“”", "「」", "*;"):
+        plain, marked = (signatures(pa.array([f"{the} quick fox {of} old town"])) for the, of in (("the", "of"), (f"{left}the{right}", f"{left}of{right}")))
+        assert set(plain.hashes.tolist()) & set(marked.hashes.tolist())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playstar.llm.bpe import encode_decode
 from playstar.llm.fingerprints import edit_test
 from playstar.llm.language_model import with_scores
+from playstar.llm.lexical_search import search
 from playstar.llm.licenses import with_licenses
 from playstar.llm.main_text import train, with_main_text
 from playstar.llm.mixing import with_copies
@@ -18,6 +19,7 @@ from playstar.llm.near_duplicates import near_duplicates
 from playstar.llm.quality_rules import with_rules
 from playstar.llm.quality_votes import learn, with_votes
 from playstar.llm.token_counts import with_token_counts
+from playstar.llm.vector_search import nearest
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -106,3 +108,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of every document, by its own notice or that of its folder (site, then language)."""
     docs = documents(spark, folder, "source", "lang").withColumn("path", F.concat_ws("/", "source", "lang", "doc_id"))
     return with_licenses(docs).select("doc_id", "path", "license", "license_cosine", "license_from")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item the ten documents that match its words best, to find leaked tests."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return search(documents(spark, folder), items, "item_id").select("item_id", "rank", "doc_id", "score")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector, among all vectors."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))

@@ -5,10 +5,10 @@ row a string of ``BITS`` random-hyperplane bits and holds these sorted, so that
 a prefix lie side by side. A query goes down every tree to its longest matches and comes up again
 in all trees at once:
 
-1. up to the deepest level at which its prefixes hold ``2 * most`` rows or more. These are compared
-   exactly, which shows how near the ``most``-th neighbour is at least;
-2. up to the level at which a row that near would be missed by all trees with a chance of ``MISS``
-   at most. Nothing is cut off on the way: every row of a prefix is compared.
+1. up to the deepest level at which its prefixes hold ``FIRST * most`` rows or more, counted in
+   each tree. These are compared exactly, which shows how near the ``most``-th neighbour is at least;
+2. up by ``STEP`` levels at a time, until a row that near would be missed by all trees with a chance
+   of ``MISS`` at most. Nothing is cut off on the way: every row of a prefix is compared.
 
 A level whose prefixes hold a large part of a block costs more than the whole block. Such queries
 end at the root and see all its rows. That is the rule for vectors without structure, such as
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from playstar.llm.words import settled
 
 TREES, BITS, MISS = 32, 32, 0.05
+FIRST, STEP = 8, 2
 BLOCK_BYTES = 1 << 24  # of 4-byte numbers in a forest
 QUERY_BYTES = 1 << 25  # of queries sent at a time
 CELLS = 1 << 20  # comparisons held at a time
@@ -108,18 +109,21 @@ class Forest:
         while (low < high).any():
             middle = (low + high) // 2
             first, last = self.matches(codes, middle)
-            enough = (last - first).sum(axis=1) >= 2 * found.most
+            enough = (last - first).sum(axis=1) >= FIRST * found.most
             high, low = np.where(enough, middle, high), np.where(enough | (low >= high), low, middle + 1)
-        self._visit(found, vectors, codes, np.arange(len(codes)), high)
-        # A row at the angle of the last neighbour shares a bit with this chance.
-        angle = np.arccos(np.clip(np.maximum(found.least, -1e300) / (length * self.longest), -1, 1))
-        share = np.clip(1 - angle / np.pi, 1e-9, 1 - 1e-9)
-        needed = BITS - np.minimum(BITS, np.log(1 - MISS ** (1 / TREES)) / np.log(share)).astype(np.int64)
-        (again,) = np.nonzero(needed > high)
-        self._visit(found, vectors, codes, again, needed[again])
-
-    def _visit(self, found: Nearest, vectors: np.ndarray, codes: np.ndarray, some: np.ndarray, up: np.ndarray) -> None:
-        """Compare ``some`` queries with all rows of their prefixes, or with the whole block."""
+        up, some = high, np.arange(len(codes))
+        while len(some):
+            whole = self._visit(found, vectors, codes, some, up[some])
+            up[some[whole]] = BITS
+            # A row at the angle of the last neighbour shares a bit with this chance.
+            angle = np.arccos(np.clip(np.maximum(found.least, -1e300) / (length * self.longest), -1, 1))
+            share = np.clip(1 - angle / np.pi, 1e-9, 1 - 1e-9)
+            needed = BITS - np.minimum(BITS, np.log(1 - MISS ** (1 / TREES)) / np.log(share)).astype(np.int64)
+            (some,) = np.nonzero(needed > up)
+            up[some] = np.minimum(needed[some], up[some] + STEP)
+
+    def _visit(self, found: Nearest, vectors: np.ndarray, codes: np.ndarray, some: np.ndarray, up: np.ndarray) -> np.ndarray:
+        """Compare ``some`` queries with all rows of their prefixes, or, as returned, of the block."""
         first, last = self.matches(codes[some], up)
         size = (last - first).sum(axis=1)
         scattered = size * DEAR < len(self.keys)
@@ -136,6 +140,7 @@ class Forest:
             pair = np.unique(query * len(self.keys) + self.order[place, tree])
             self.compare(found, vectors, *np.divmod(pair, len(self.keys)))
             at = stop
+        return ~scattered
 
     def _scan(self, found: Nearest, vectors: np.ndarray, some: np.ndarray) -> None:
         """Compare ``some`` queries with all rows: roughly first, then the best exactly."""

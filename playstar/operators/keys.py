@@ -1,13 +1,9 @@
-"""Surrogate keys.
+"""Surrogate keys without a global sort.
 
-``assign_identity`` numbers rows ``start, start + step, ...`` without sending them to one task:
-each partition counts its rows, a running sum over the (small, one-row-per-partition) count
-table gives each partition its offset, and the offsets are broadcast back. Within a partition
-a row's index comes from ``monotonically_increasing_id``.
-
-The input must produce the same partitions with the same row counts every time it is
-evaluated, because the counts and the numbering run as two jobs. Data read from files
-(a written table or a checkpoint) meets that; :func:`stable` provides it.
+Rows are written once as Parquet. From then on a row has a fixed place: the number of its file and
+its position in it. The key is that position plus the rows of all files before, so it needs no
+second look at the data (the sizes come from the files' footers), and a task that is run again
+gives each row the same key.
 """
 
 from __future__ import annotations
@@ -15,30 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_INDEX_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in 33 bits
-MAX_BROADCAST_PARTITIONS = 2_000_000  # offsets table: one 16-byte row per partition
-
-
-def stable(df: DataFrame) -> DataFrame:
-    """``df`` materialised to the checkpoint folder, so re-evaluation sees the same rows in
-    the same partitions (and lineage is cut, so a lost executor recomputes from files)."""
-    return df.checkpoint(eager=True)
+from playstar.session import new_run_dir
 
 
 def assign_identity(df: DataFrame, column: str, start: int = 0, step: int = 1) -> DataFrame:
-    """Add ``column`` holding distinct values ``start + step * n``, n = 0, 1, 2, ..."""
-    parts = df.rdd.getNumPartitions()
-    if parts > MAX_BROADCAST_PARTITIONS:
-        raise ValueError(f"{parts} partitions exceed the offsets broadcast bound")
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_INDEX_MASK))
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a single-task window over this table is bounded by `parts`.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
-    )
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
-    key = F.lit(start) + F.lit(step) * (F.col("_offset") + F.col("_idx"))
-    return numbered.select(key.cast("bigint").alias(column), *df.columns)
+    """``df`` with ``column`` in front, holding ``start + step * n`` for n = 0, 1, 2, ... once each."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, "unkeyed")
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    # Writers number the files of a run by task, then within the task: part-00012-<run>-c000.
+    number = [F.regexp_extract("_metadata.file_name", pattern, 1).cast("bigint") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    file = number[0] * 1_000_000 + number[1]
+    sizes = written.groupBy(file.alias("_file")).agg(F.count("*").alias("_rows"))
+    # One row per file, ordered by one task; the planner sends the small result to all tasks.
+    before = sizes.select("_file", (F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")).alias("_before"))
+    offsets = new_run_dir(spark, "offsets")
+    before.write.parquet(offsets)
+    placed = written.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    key = F.lit(start) + F.lit(step) * (F.col("_before") + F.col("_row"))
+    return placed.join(spark.read.parquet(offsets), "_file").select(key.cast("bigint").alias(column), *df.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playstar.operators.keys import assign_identity, stable
+from playstar.operators.keys import assign_identity
 from playstar.operators.tables import Warehouse
 from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
@@ -42,7 +42,7 @@ QUARANTINE = TableSpec(
     columns=(
         ColumnSpec("source", T.StringType()),
         ColumnSpec("path", T.StringType()),
-        ColumnSpec("line_no", T.IntegerType()),
+        ColumnSpec("line_no", T.LongType()),
         ColumnSpec("reason", T.StringType()),
         ColumnSpec("raw", T.StringType()),
     ),
@@ -142,8 +142,7 @@ class SongplayEtl:
     def build_songplay(self) -> int:
         rows, rejects = star.songplay_rows(self.wh.read(STAGING_EVENTS), self.wh.read(STAGING_SONGS), self.strict)
         self._keep_rejects("songplay", rejects)
-        # Rows are written before they are numbered: a rerun task would see them in another order.
-        keyed = assign_identity(stable(rows), "songplay_id", start=self.next_identity())
+        keyed = assign_identity(rows, "songplay_id", start=self.next_identity())
         return self._append_counted(SONGPLAY, keyed)
 
     def _build_dimension(self, spec: TableSpec, builder, source: DataFrame) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.functions.timeparts import epoch_ms_to_timestamp
-from playstar.operators.keys import assign_identity, stable
+from playstar.operators.keys import assign_identity
 from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
 from playstar.plans.model import STAGING_EVENTS
@@ -129,7 +129,7 @@ class IncrementalSongplay:
         for batch in pending:
             increment = events.staging_events(self.spark.createDataFrame([(batch,)], "batch string"))
             rows, rejects = star.songplay_rows(increment, songs)
-            keyed = assign_identity(stable(rows), "songplay_id", start=self.next_id())
+            keyed = assign_identity(rows, "songplay_id", start=self.next_id())
             attempt = _new_id()
             keyed.write.parquet(f"{self.root}/songplay/batch={batch}/attempt={attempt}")
             rejects.write.parquet(f"{self.root}/rejects/batch={batch}/attempt={attempt}")

@@ -92,7 +92,7 @@ def event_rejects(parsed_events: DataFrame) -> DataFrame:
     return parsed_events.where(F.col("_reason").isNotNull()).select(
         F.lit("events").alias("source"),
         F.col("file_path").alias("path"),
-        F.col("line_no").cast("int").alias("line_no"),
+        "line_no",
         F.col("_reason").alias("reason"),
         F.col("line").alias("raw"),
     )

@@ -12,9 +12,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playstar.session import new_run_dir
 from playstar.sources.json_records import parse_path_list
 
 LOG_LINES = "log_lines"
@@ -48,44 +49,57 @@ def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
     )
 
 
-def _starting_with(prefix: str) -> str:
-    """A file pattern for all paths that start with ``prefix``, taken as plain text."""
-    return re.sub(r"([*?\[\]{}\\\\])", r"\\\1", prefix) + "*"
+def _starting_with(spark: SparkSession, prefix: str) -> str:
+    """A file pattern for all paths that start with ``prefix``, taken as plain text.
+
+    Spark passes over names that begin with ``_`` or ``.``. Such files are an error here, unless
+    they are empty, as their lines would be missing without a word.
+    """
+    plain = re.sub(r"([*?\[\]{}\\])", r"\\\1", prefix)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    system = hadoop.Path(prefix).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def found(pattern: str) -> list:
+        return list(system.globStatus(hadoop.Path(pattern)) or [])
+
+    level, hidden = f"{plain}*", found(f"{plain}[_.]*") if prefix.endswith("/") else []
+    while system.globStatus(hadoop.Path(level)):
+        hidden += found(f"{level}/[_.]*")
+        level += "/*"
+    for file in hidden:
+        if file.isDirectory() or file.getLen():
+            raise ValueError(f"Spark can't read {file.getPath()}: rename files that begin with _ or .")
+    return f"{plain}*"
 
 
 def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every line of every file whose path starts with ``prefix``, at any folder depth.
+    """Every line of every file whose path starts with ``prefix``, at any folder depth, with its
+    number in the file from 1. Only a line feed ends a line.
 
-    Each file is read whole and split on line breaks, which yields exact 1-based line numbers;
-    a single file must therefore fit in one task. Files whose names start with ``_`` or ``.``
-    are skipped by Spark's file listing.
+    Files of any size are read in splits, by many tasks at once. The lines are first written as
+    they come, each with the split it is from. Its place there, plus the lines of all splits before
+    it in its file, is its number, however the reading was divided.
     """
-    raw = (
-        spark.read.text(_starting_with(prefix), wholetext=True, recursiveFileLookup=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("file_modified"),
-            F.col("value"),
-        )
-    )
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return raw.select(
-        "file_path",
-        "file_modified",
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).select(
-        "file_path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-        "file_modified",
-    )
+    path = new_run_dir(spark, "lines")
+    raw = spark.read.text(_starting_with(spark, prefix), lineSep="\n", recursiveFileLookup=True)
+    source = ["_metadata.file_path", "_metadata.file_block_start", F.col("_metadata.file_modification_time").alias("file_modified")]
+    raw.select(*source, F.col("value").alias("line")).write.parquet(path)
+
+    written = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    split = ["file_path", "file_block_start", "_part"]
+    sizes = written.groupBy(*split).agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    # One row per split; a split's rows may go on in a task's next file.
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start", "_part")
+    before = new_run_dir(spark, "splits")
+    sizes.select(*split, (F.sum("_lines").over(earlier) - F.col("_lines") - F.col("_first")).alias("_before")).write.parquet(before)
+    number = F.col("_before") + F.col("_row") + 1
+    return written.join(spark.read.parquet(before), split).select("file_path", number.alias("line_no"), "line", "file_modified")
 
 
 def read_track_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One row per catalogue file under ``prefix`` at any depth: path and whole body."""
     return (
-        spark.read.text(_starting_with(prefix), wholetext=True, recursiveFileLookup=True)
+        spark.read.text(_starting_with(spark, prefix), wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     )
 

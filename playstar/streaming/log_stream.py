@@ -88,15 +88,13 @@ def start_songplay_stream(spark: SparkSession, source: str, paths: list[str], so
         attempt = uuid.uuid4().hex
         events = batch.where(~F.col("_blank") & F.col("_reason").isNull()).select(*STAGING_EVENTS.column_names)
         rows, rejects = star.songplay_rows(events, catalogue)
-        rows = rows.persist()
         first = out.first_id(batch_id)
         keyed = assign_identity(rows, "songplay_id", start=first)
         out.write("songplay", keyed, batch_id, attempt)
         out.write("rejects", rejects, batch_id, attempt)
         out.write("quarantine", batch.where(F.col("_reason").isNotNull()).select(
             "file_path", "line", F.col("_reason").alias("reason")), batch_id, attempt)
-        out.commit(batch_id, attempt, first + rows.count())
-        rows.unpersist()
+        out.commit(batch_id, attempt, first + keyed.count())
         batch.unpersist()
 
     writer = event_stream(spark, source, paths).writeStream.foreachBatch(each).option(

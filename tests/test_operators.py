@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.joins import skew_safe_join
-from playstar.operators.keys import assign_identity, stable
+from playstar.operators.keys import assign_identity
 from playstar.operators.sequences import gap_sessions
 from playstar.operators.sketches import relative_quantiles
 from playstar.functions.timeparts import timestamp_text_ms
@@ -96,9 +96,18 @@ def test_gap_sessions_match_brute_force(spark):
 
 
 def test_identity_is_dense_and_unique(spark):
-    df = stable(spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "x"))
-    ids = [r[0] for r in assign_identity(df, "k", start=5).select("k").collect()]
-    assert sorted(ids) == list(range(5, 1005))
+    df = spark.range(0, 1000, numPartitions=7).select(F.col("id").alias("x"), F.rand().alias("y"))
+    keyed = assign_identity(df, "k", start=5)
+    rows = keyed.collect()
+    assert sorted(r.k for r in rows) == list(range(5, 1005)) and len({r.x for r in rows}) == 1000
+    assert sorted(keyed.collect()) == sorted(rows)  # random values too: rows are read, not made again
+    assert [r.k for r in assign_identity(df.limit(3), "k", start=-1, step=-2).orderBy("k").collect()] == [-5, -3, -1]
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 40)  # several files per task
+    try:
+        assert sorted(r.k for r in assign_identity(df, "k").collect()) == list(range(1000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert assign_identity(df.where("false"), "k").count() == 0
 
 
 def test_heavy_hitters_guarantee(spark):

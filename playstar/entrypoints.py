@@ -18,12 +18,16 @@ from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
 from playstar.plans.etl import SongplayEtl, restart_full_refresh
 from playstar.plans.model import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playstar.plans import star_reports, usage
+from playstar.operators.overlap import most_overlapping
+from playstar.plans import recovery, star_reports, usage
+from playstar.plans.live_star import LiveStar
 from playstar.plans.store import stored
 from playstar.session import new_run_dir
 from playstar.sources import inventory as inv
 from playstar.sources.landing import Landing, read_landing_tables
 
+PLAY_COLUMNS = ["ts", "userId", "level", "sessionId", "location", "userAgent"]  # an event without one is no play
+
 
 def _landing(spark: SparkSession, folder: str) -> Landing:
     return read_landing_tables(spark, folder)
@@ -349,8 +353,13 @@ def concurrent_sessions(spark, folder):
 
 
 def reconcile_log_files(spark, folder):
-    required = ["ts", "userId", "level", "sessionId", "location", "userAgent"]
-    return usage.reconcile_log_files(stg.parse_event_lines(_landing(spark, folder)), _songs(spark, folder), required)
+    return usage.reconcile_log_files(stg.parse_event_lines(_landing(spark, folder)), _songs(spark, folder), PLAY_COLUMNS)
+
+
+def related_artists(spark, folder):
+    """For every artist, the ten artists whose listeners overlap most with its own."""
+    plays = _events(spark, folder).where("page = 'NextSong'").select(F.col("artist").alias("item"), F.col("userId").alias("member"))
+    return most_overlapping(plays).toDF("artist", "rank", "related_artist", "common_listeners", "similarity")
 
 
 # -- quality ------------------------------------------------------------------------------------
@@ -391,6 +400,21 @@ def dedup_events(spark, folder):
     return qa.dedup_events(_events(spark, folder))
 
 
+# -- recovery ---------------------------------------------------------------------------------------
+
+def lost_session_events(spark, folder):
+    return recovery.lost_session_events(_events(spark, folder))
+
+
+def late_catalogue_plays(spark, folder):
+    deliveries = spark.read.parquet(f"{folder}/track_deliveries.parquet")
+    return recovery.late_catalogue_plays(_sourced_events(spark, folder), _sourced_songs(spark, folder), deliveries, PLAY_COLUMNS)
+
+
+def suggest_title_matches(spark, folder):
+    return recovery.suggest_title_matches(_events(spark, folder), _songs(spark, folder))
+
+
 # -- approximate -------------------------------------------------------------------------------
 
 def approx_heavy_hitter_titles(spark, folder):
@@ -401,6 +425,27 @@ def approx_session_length_quantiles(spark, folder):
     return an.approx_session_length_quantiles(_events(spark, folder))
 
 
+# -- stored tables that change --------------------------------------------------------------------
+
+def _live(spark: SparkSession, folder: str, label: str) -> LiveStar:
+    live = LiveStar(spark, new_run_dir(spark, label))
+    live.load(_landing(spark, folder))
+    return live
+
+
+def erase_users(spark, folder, user_ids: DataFrame | None = None):
+    """Erase users from all stored tables; by default those who cancelled their account."""
+    live = _live(spark, folder, "erase-users")
+    if user_ids is None:
+        user_ids = live.read(STAGING_EVENTS).where("page = 'Cancellation Confirmation'").select("userId").distinct()
+    return live.erase_users(user_ids)
+
+
+def withdraw_source_files(spark, folder, prefixes: tuple[str, ...] = ("log_data/2018/12/", "song_data/A/")):
+    """Take all files below some prefixes back out of the stored tables."""
+    return _live(spark, folder, "withdraw-files").withdraw(list(prefixes))
+
+
 # -- incremental ---------------------------------------------------------------------------------
 
 def _arrival_waves(landing: Landing, waves: int) -> DataFrame:

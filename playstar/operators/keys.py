@@ -15,7 +15,8 @@ from playstar.session import new_run_dir
 
 
 def assign_identity(df: DataFrame, column: str, start: int = 0, step: int = 1) -> DataFrame:
-    """``df`` with ``column`` in front, holding ``start + step * n`` for n = 0, 1, 2, ... once each."""
+    """``df`` with ``column`` in front, holding ``start + step * n`` for n = 0, 1, 2, ... once each,
+    in the order of partitions and of their rows."""
     spark = df.sparkSession
     path = new_run_dir(spark, "unkeyed")
     df.write.parquet(path)

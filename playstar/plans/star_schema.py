@@ -30,18 +30,20 @@ def _required(spec) -> list[str]:
     return [c for c in spec.not_null_columns if c != spec.identity]
 
 
-def songplay_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_pairs(events: DataFrame, songs: DataFrame, event_keep: list[str] | None = None, song_keep: list[str] | None = None) -> DataFrame:
     """Every (event, catalogue record) pair with ``song == title`` exactly, as fact columns.
 
     Any page counts, NULL titles match nothing, and a title held by k records (copies
     included) gives k rows per event. The join is skew-safe: a title holding a large share
-    of the events is spread over many tasks.
+    of the events is spread over many tasks. ``event_keep`` and ``song_keep`` are carried along.
     """
-    e = events.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song")
+    event_keep, song_keep = event_keep or [], song_keep or []
+    e = events.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", *event_keep)
     s = songs.select(
         F.col("title").alias("_title"),
         F.col("song_id").alias("_song_id"),
         F.col("artist_id").alias("_artist_id"),
+        *song_keep,
     ).where(F.col("_title").isNotNull())
     joined = skew_safe_join(e, s, "song", "_title", "inner")
     return joined.select(
@@ -53,10 +55,12 @@ def songplay_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("sessionId").cast("string").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
+        *event_keep,
+        *song_keep,
     )
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame, strict: bool = False):
+def songplay_rows(events: DataFrame, songs: DataFrame, strict: bool = False, event_keep: list[str] | None = None, song_keep: list[str] | None = None):
     """(fact rows without ``songplay_id``, rejected pairs).
 
     All required columns come from the event, so events are split before the join: the few that
@@ -64,10 +68,10 @@ def songplay_rows(events: DataFrame, songs: DataFrame, strict: bool = False):
     """
     required = {"start_time": "ts", "user_id": "userId", "level": "level", "session_id": "sessionId", "location": "location", "user_agent": "userAgent"}
     if strict:
-        return _split(songplay_pairs(events, songs), _required(SONGPLAY), "songplay", strict)
+        return _split(songplay_pairs(events, songs, event_keep, song_keep), _required(SONGPLAY), "songplay", strict)
     complete, lacking = split_not_null(events, [required[c] for c in _required(SONGPLAY)])
-    rejects = split_not_null(songplay_pairs(lacking.drop("null_columns"), songs), _required(SONGPLAY))[1]
-    return songplay_pairs(complete, songs), rejects
+    rejects = split_not_null(songplay_pairs(lacking.drop("null_columns"), songs, event_keep, song_keep), _required(SONGPLAY))[1]
+    return songplay_pairs(complete, songs, event_keep, song_keep), rejects
 
 
 def users_rows(events: DataFrame, strict: bool = False):
@@ -105,10 +109,10 @@ def artist_rows(songs: DataFrame, strict: bool = False):
     return _split(cand, _required(ARTIST), "artist", strict)
 
 
-def time_rows(songplay: DataFrame) -> DataFrame:
+def time_rows(songplay: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per songplay row (repeats kept): start_time and its calendar fields."""
     ts = F.col("start_time")
-    return songplay.select(ts, *[c.alias(n) for n, c in calendar_fields(ts).items()])
+    return songplay.select(ts, *[c.alias(n) for n, c in calendar_fields(ts).items()], *(keep or []))
 
 
 def time_rows_distinct(songplay: DataFrame) -> DataFrame:

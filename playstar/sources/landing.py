@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playstar.session import new_run_dir
+from playstar.session import file_system, new_run_dir
 from playstar.sources.json_records import parse_path_list
 
 LOG_LINES = "log_lines"
@@ -56,14 +56,13 @@ def _starting_with(spark: SparkSession, prefix: str) -> str:
     they are empty, as their lines would be missing without a word.
     """
     plain = re.sub(r"([*?\[\]{}\\])", r"\\\1", prefix)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    system = hadoop.Path(prefix).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system, path = file_system(spark, prefix)
 
     def found(pattern: str) -> list:
-        return list(system.globStatus(hadoop.Path(pattern)) or [])
+        return list(system.globStatus(path(pattern)) or [])
 
     level, hidden = f"{plain}*", found(f"{plain}[_.]*") if prefix.endswith("/") else []
-    while system.globStatus(hadoop.Path(level)):
+    while system.globStatus(path(level)):
         hidden += found(f"{level}/[_.]*")
         level += "/*"
     for file in hidden:

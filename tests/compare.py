@@ -15,7 +15,7 @@ import duckdb
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("log_lines", "track_files", "json_path_files"):
+    for t in ("log_lines", "track_files", "json_path_files", "track_deliveries"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()

@@ -18,6 +18,7 @@ from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
 from playstar.plans.etl import SongplayEtl, restart_full_refresh
 from playstar.plans.model import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playstar.operators.keys import assign_identity
 from playstar.operators.overlap import most_overlapping
 from playstar.plans import recovery, star_reports, usage
 from playstar.plans.live_star import LiveStar
@@ -59,10 +60,17 @@ def _etl(spark: SparkSession, folder: str, label: str) -> SongplayEtl:
     return SongplayEtl(_landing(spark, folder), Warehouse(spark, new_run_dir(spark, label)))
 
 
-def _refreshed(spark: SparkSession, folder: str, label: str) -> dict[str, DataFrame]:
-    etl = _etl(spark, folder, label)
-    etl.full_refresh()
-    return {spec.name: etl.wh.read(spec) for spec in (SONGPLAY, USERS, SONG, ARTIST, TIME)}
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five tables of the star, the fact with its surrogate key stored once."""
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    fact = stored(spark, folder, "songplay_keyed", lambda: assign_identity(_songplay(spark, folder), "songplay_id"))
+    return {
+        "songplay": fact,
+        "users": star.users_rows(events)[0],
+        "song": star.song_rows(songs)[0],
+        "artist": star.artist_rows(songs)[0],
+        "time": star.time_rows(fact),
+    }
 
 
 # -- sources ------------------------------------------------------------------------------------
@@ -190,15 +198,15 @@ def restart_after_failure(spark, folder, stop_after: str = "users"):
 # -- star reports ------------------------------------------------------------------------------
 
 def audit_primary_key(spark, folder):
-    return star_reports.audit_star_keys(**_refreshed(spark, folder, "audit-keys"))
+    return star_reports.audit_star_keys(**_star(spark, folder))
 
 
 def orphan_fact_keys(spark, folder):
-    return star_reports.orphan_fact_keys(**_refreshed(spark, folder, "orphan-keys"))
+    return star_reports.orphan_fact_keys(**_star(spark, folder))
 
 
 def star_join(spark, folder):
-    return star_reports.analyst_star_join(**_refreshed(spark, folder, "star-join"))
+    return star_reports.analyst_star_join(**_star(spark, folder))
 
 
 def time_dim_distinct(spark, folder):

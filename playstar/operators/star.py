@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar.operators.joins import skew_safe_join
 from playstar.spec import TableSpec
 
 
@@ -57,17 +58,16 @@ def star_join(
     """Left-join ``fact`` to each reduced dimension; one row per fact row.
 
     Each dimension is ``(frame, key, {dimension column: output name})`` and must already hold
-    one row per key (see :func:`first_per_key`), so no join multiplies fact rows.
+    one row per key (see :func:`first_per_key`), so no join multiplies fact rows. A key that many
+    fact rows share is spread over several tasks.
     """
     out = fact
-    selected = [F.col(f"f.{c}") for c in fact.columns]
-    out = fact.alias("f")
-    for i, (dim, key, names) in enumerate(dimensions):
-        alias = f"d{i}"
-        d = dim.select(key, *names.keys()).alias(alias)
-        out = out.join(d, F.col(f"f.{key}") == F.col(f"{alias}.{key}"), "left")
-        selected += [F.col(f"{alias}.{src}").alias(dst) for src, dst in names.items()]
-    return out.select(*selected)
+    names = list(fact.columns)
+    for i, (dim, key, renamed) in enumerate(dimensions):
+        taken = dim.select(F.col(key).alias(f"_key{i}"), *[F.col(src).alias(dst) for src, dst in renamed.items()])
+        out = skew_safe_join(out, taken, key, f"_key{i}", "left").drop(f"_key{i}")
+        names += renamed.values()
+    return out.select(*names)
 
 
 def rank_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:

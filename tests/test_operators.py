@@ -58,10 +58,10 @@ def test_skew_safe_join_equals_plain_join(spark):
     small = [("hot", "x"), ("hot", "y"), ("a", "z"), ("d", "w"), (None, "n")]
     b = spark.createDataFrame(big, "k string, v int")
     s = spark.createDataFrame(small, "t string, w string")
-    salted = skew_safe_join(b, s, "k", "t", "inner", min_share=0.2, salts=7).select("k", "v", "w")
+    salted = skew_safe_join(b, s, "k", "t", "inner", min_share=0.2, tasks=7).select("k", "v", "w")
     expected = Counter((k, v, w) for k, v in big for t, w in small if k is not None and k == t)
     assert Counter(tuple(r) for r in salted.collect()) == expected
-    left = skew_safe_join(b, s, "k", "t", "left", min_share=0.2, salts=7).select("k", "v", "w")
+    left = skew_safe_join(b, s, "k", "t", "left", min_share=0.2, tasks=7).select("k", "v", "w")
     exp_left = Counter()
     for k, v in big:
         m = [w for t, w in small if k is not None and k == t]

@@ -10,13 +10,11 @@ applied exactly once, however often runs are stopped and repeated.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.functions.timeparts import epoch_ms_to_timestamp
+from playstar.operators.commits import CommitLog, new_id
 from playstar.operators.keys import assign_identity
 from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
@@ -25,29 +23,6 @@ from playstar.sources.json_records import accepted
 from playstar.sources.landing import Landing
 
 
-def _new_id() -> str:
-    # Sortable and unique: time first, then randomness.
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-class CommitLog:
-    """Append-only markers under ``path``: one row per committed unit of work."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except Exception as err:  # no marker written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], self.schema)
-            raise
-
-    def commit(self, row: tuple) -> None:
-        self.spark.createDataFrame([row], self.schema).coalesce(1).write.mode("append").parquet(self.path)
-
-
 class IncrementalEventLoad:
     """staging_events loaded file by file: a log file (by path) is loaded exactly once."""
 
@@ -64,14 +39,14 @@ class IncrementalEventLoad:
         if committed.limit(1).count() == 0:
             return self.spark.createDataFrame([], "file_path string")
         ledger = self.spark.read.parquet(f"{self.root}/files")
-        return ledger.join(F.broadcast(committed), "batch", "left_semi").select("file_path").distinct()
+        return ledger.join(committed, "batch", "left_semi").select("file_path").distinct()
 
     def run(self, landing: Landing, stop_before_commit: bool = False) -> str | None:
         """Load every file of ``landing`` not loaded before; returns the batch id or None."""
         new_lines = landing.log_lines.join(self.loaded_files(), "file_path", "left_anti")
         if new_lines.limit(1).count() == 0:
             return None
-        batch = _new_id()
+        batch = new_id()
         view = Landing(new_lines, landing.track_files, landing.path_files)
         parsed = stg.parse_event_lines(view, landing.event_paths()).persist()
         try:
@@ -82,7 +57,7 @@ class IncrementalEventLoad:
             parsed.unpersist()
         if stop_before_commit:
             return None
-        self.batches.commit((batch,))
+        self.batches.commit(batch)
         return batch
 
     def staging_events(self, batches: DataFrame | None = None) -> DataFrame:
@@ -91,7 +66,7 @@ class IncrementalEventLoad:
             return self.spark.createDataFrame([], STAGING_EVENTS.schema)
         keep = self._committed() if batches is None else batches
         rows = self.spark.read.parquet(f"{self.root}/rows")
-        return rows.join(F.broadcast(keep), "batch", "left_semi").select(*STAGING_EVENTS.column_names)
+        return rows.join(keep, "batch", "left_semi").select(*STAGING_EVENTS.column_names)
 
     def committed_batches(self) -> list[str]:
         """Committed batch ids in commit order (one per run: a short list)."""
@@ -116,7 +91,7 @@ class IncrementalSongplay:
                                         ("session_id", "string"), ("location", "string"),
                                         ("user_agent", "string")]))
         rows = self.spark.read.parquet(f"{self.root}/songplay")
-        return rows.join(F.broadcast(applied), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        return rows.join(applied, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def next_id(self) -> int:
         top = self.songplay().agg(F.max("songplay_id")).first()[0]
@@ -130,12 +105,12 @@ class IncrementalSongplay:
             increment = events.staging_events(self.spark.createDataFrame([(batch,)], "batch string"))
             rows, rejects = star.songplay_rows(increment, songs)
             keyed = assign_identity(rows, "songplay_id", start=self.next_id())
-            attempt = _new_id()
+            attempt = new_id()
             keyed.write.parquet(f"{self.root}/songplay/batch={batch}/attempt={attempt}")
             rejects.write.parquet(f"{self.root}/rejects/batch={batch}/attempt={attempt}")
             if stop_before_commit:
                 return 0
-            self.applied.commit((batch, attempt))
+            self.applied.commit(batch, attempt)
         return len(pending)
 
 
@@ -193,9 +168,9 @@ class CurrentUsers:
         incoming = latest_user_rows(events)
         current = self._state()
         merged = incoming if current is None else _collapse(current.unionByName(incoming))
-        version = _new_id()
+        version = new_id()
         merged.write.parquet(f"{self.root}/v={version}")
-        self.versions.commit((version,))
+        self.versions.commit(version)
         return version
 
     def table(self) -> DataFrame:
@@ -219,7 +194,7 @@ class SongplayByDay:
         self.manifest = CommitLog(spark, f"{self.root}/_manifest", "play_date date, version string")
 
     def write(self, songplay: DataFrame) -> str:
-        version = _new_id()
+        version = new_id()
         dated = songplay.withColumn("play_date", F.to_date("start_time")).withColumn("v", F.lit(version))
         # Append mode only adds files: data/play_date=D/v=<version>/...
         # Days with many plays are split over several tasks and files.
@@ -227,7 +202,7 @@ class SongplayByDay:
             f"{self.root}/data"
         )
         dates = dated.select("play_date").distinct().withColumn("version", F.lit(version))
-        dates.coalesce(1).write.mode("append").parquet(self.manifest.path)
+        self.manifest.append(dates)
         return version
 
     def current(self) -> list[tuple]:

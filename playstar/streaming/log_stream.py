@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstar.functions.timeparts import epoch_ms_to_timestamp
+from playstar.operators.commits import CommitLog
 from playstar.operators.keys import assign_identity
 from playstar.plans import star_schema as star
 from playstar.plans.model import STAGING_EVENTS, STAGING_SONGS
@@ -52,28 +53,25 @@ class BatchSink:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.commits = CommitLog(spark, f"{self.root}/_commits", "batch long, attempt string, next_id long")
 
     def write(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
         df.write.parquet(f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
 
     def commit(self, batch_id: int, attempt: str, next_id: int = 0) -> None:
         """Make an attempt's rows count; ``next_id`` is the first surrogate key it left unused."""
-        row = [(batch_id, attempt, next_id)]
-        self.spark.createDataFrame(row, "batch long, attempt string, next_id long").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_commits")
+        self.commits.commit(batch_id, attempt, next_id)
 
     def first_id(self, batch_id: int) -> int:
         """Where a batch's surrogate keys start: after those of all batches before it."""
         if batch_id == 0:
             return 0
-        commits = self.spark.read.parquet(f"{self.root}/_commits").where(F.col("batch") < batch_id)
+        commits = self.commits.read().where(F.col("batch") < batch_id)
         return commits.agg(F.max("next_id")).first()[0] or 0
 
     def read(self, name: str) -> DataFrame:
         """Rows of the first committed attempt of every batch."""
-        commits = self.spark.read.parquet(f"{self.root}/_commits")
-        first = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        first = self.commits.read().groupBy("batch").agg(F.min("attempt").alias("attempt"))
         rows = self.spark.read.parquet(f"{self.root}/{name}")
         return rows.join(first, ["batch", "attempt"], "left_semi")
 

@@ -24,6 +24,7 @@ from playstar.llm import words as w
 END = np.uint64(0x1E3D5F7B9A8C6E41)  # the token that ends every text
 HEAD = 500_000  # common words that every worker holds, at most
 PART_TOKENS = 2 << 20  # of the training texts, at most, for each segment of the filter
+LEVELS = 64  # powers of two that a count can reach
 PIECE = 4 << 20  # bytes of text that are counted, or ask for their counts, together
 BITS, HASHES = 12, 4  # of the filter, for each entry
 PAIR_SHARE = 0.2  # weight of word pairs in a word's probability
@@ -57,6 +58,20 @@ def _by_part(keys: np.ndarray, part_bits: int) -> list[slice]:
     return [slice(a, b) for a, b in zip([0, *ends.tolist()], [*ends.tolist(), len(keys)])]
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, which compress well."""
+    return pa.compress(np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) if len(keys) else b""
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint8) if size else np.empty(0, np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
+def _all_unpacked(rows: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint32), *map(_unpacked, rows["keys"], rows["size"])])
+
+
 def _count_runs(part_bits: int, most: int):
     """Words and pairs as packed arrays, a row for each part of the key space: 32 bits of each key
     and, apart, the counts."""
@@ -67,8 +82,8 @@ def _count_runs(part_bits: int, most: int):
                 singles, pairs = _keys(tokens(batch.column(0)[cut]))
                 keys, counts = np.unique(np.concatenate([singles, pairs[pairs > 0]]), return_counts=True)
                 short, counts = _short(keys, part_bits), counts.astype(np.uint32)
-                rows = [(k, short[at].tobytes(), counts[at].tobytes()) for k, at in enumerate(_by_part(keys, part_bits)) if at.start < at.stop]
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
+                rows = [(k, at.stop - at.start, _packed(short[at]), counts[at].tobytes()) for k, at in enumerate(_by_part(keys, part_bits)) if at.start < at.stop]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["part", "size", "keys", "counts"])
 
     return count
 
@@ -85,20 +100,27 @@ def _places(keys: np.ndarray, level: int, k: int, size: int) -> np.ndarray:
 
 def _segment(rows: pd.DataFrame) -> pd.DataFrame:
     """The filter's segment for a part: 1 entry for a count of 1, 2 for 2 and 3, 3 for 4 to 7, ..."""
-    keys, at = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint32), return_inverse=True)
-    levels = np.frexp(np.bincount(at, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys)))[1]
+    keys, at = np.unique(_all_unpacked(rows), return_inverse=True)
+    counts = np.bincount(at, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys))
+    levels = np.frexp(counts)[1]
+    kind = (keys & np.uint32(1)) * LEVELS + levels
+    held = np.stack([np.bincount(kind, minlength=2 * LEVELS), np.bincount(kind, counts, 2 * LEVELS)])
     size = 8 * max(8, -(-int(levels.sum()) * BITS // 8))
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for k in range(HASHES):
             bits[_places(keys[levels >= level], level, k, size)] = True
-    return pd.DataFrame({"part": [rows.part.iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    return pd.DataFrame({"part": [rows.part.iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()], "held": [held.ravel().tolist()]})
 
 
-def build_filter(texts: DataFrame, part_bits: int) -> DataFrame:
-    """The filter over ``texts``, one column: a row for each part that has a word or pair."""
-    packed = texts.mapInArrow(_count_runs(part_bits, PIECE), "part int, keys binary, counts binary")
-    return w.settled(packed.groupBy("part").applyInPandas(_segment, "part int, bits binary"))
+def build_filter(texts: DataFrame, part_bits: int) -> tuple[DataFrame, np.ndarray]:
+    """The filter over ``texts``, a row for each part that has a word or pair; and the mean count of
+    words (first row) and of pairs that each level stands for."""
+    packed = texts.mapInArrow(_count_runs(part_bits, PIECE), "part int, size int, keys binary, counts binary")
+    segments = w.settled(packed.groupBy("part").applyInPandas(_segment, "part int, bits binary, held array<double>"))
+    sums = segments.select(F.posexplode("held").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect()
+    number, total = np.array([n for _, n in sorted(map(tuple, sums))] or [0.0] * 4 * LEVELS).reshape(2, 2, LEVELS)
+    return segments.drop("held"), total / np.maximum(number, 1)
 
 
 def levels(segment: bytes, keys: np.ndarray) -> np.ndarray:
@@ -120,38 +142,46 @@ def _asked(part_bits: int):
     def ask(piece: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate(_keys(tokens(piece.column(2).combine_chunks()))))
         short = _short(keys, part_bits)
-        rows = [(k, short[at].tobytes()) for k, at in enumerate(_by_part(keys, part_bits)) if at.start < at.stop]
-        parts, packed = zip(*rows)
-        return pa.table({"piece": pa.array([piece.column(0)[0].as_py()] * len(rows), pa.int64()), "part": pa.array(parts, pa.int32()), "keys": pa.array(packed, pa.binary())})
+        rows = [(k, at.stop - at.start, _packed(short[at])) for k, at in enumerate(_by_part(keys, part_bits)) if at.start < at.stop]
+        parts, sizes, packed = zip(*rows)
+        return pa.table({"piece": pa.array([piece.column(0)[0].as_py()] * len(rows), pa.int64()), "part": pa.array(parts, pa.int32()), "size": pa.array(sizes, pa.int32()), "keys": pa.array(packed, pa.binary())})
 
     return ask
 
 
 def _answered(asked: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
     """The levels of all keys that pieces ask a segment for."""
-    keys, at = np.unique(np.frombuffer(b"".join(asked["keys"]), np.uint32), return_inverse=True)
+    keys, at = np.unique(_all_unpacked(asked), return_inverse=True)
     found = (levels(segment.bits.iloc[0], keys) if len(segment) else np.zeros(len(keys), np.uint8))[at]
-    ends = np.cumsum(asked["keys"].str.len().to_numpy(np.int64) // 4)[:-1] if len(asked) else []
+    ends = np.cumsum(asked["size"].to_numpy(np.int64))[:-1] if len(asked) else []
     return pd.DataFrame({"piece": asked.piece, "part": asked.part, "levels": [x.tobytes() for x in np.split(found, ends)][: len(asked)]})
 
 
 class Model(NamedTuple):
     tokens: int
     discount: float  # taken from every word's count for the words not seen
-    unseen: float  # the count that each of these gets
+    unseen: float  # the count that each of these gets, if there are as many of them as of known ones and one more
+    means: np.ndarray  # the counts that levels stand for, of words and of pairs
 
     def log_probabilities(self, found: w.Words, levels: np.ndarray) -> np.ndarray:
         """Of every token after the one before it, to base 10; ``levels`` are those of the distinct
         words and pairs in the order of their keys."""
         singles, pairs = _keys(found)
         _, at = np.unique(np.concatenate([singles, pairs]), return_inverse=True)
-        expected = _expected(levels)[at]
-        counts, together = expected[: len(singles)], expected[len(singles) :]
-        share = np.where(counts > 0, counts - self.discount, self.unseen) / max(self.tokens, 1)
-        both = np.zeros(len(pairs))
-        both[1:] = np.minimum(together[1:] / np.maximum(counts[:-1], 1), 1)
-        both[pairs == 0] = 0
-        return np.log10(PAIR_SHARE * both + (1 - PAIR_SHARE) * share)
+        alone, together = np.split(levels[at], 2)
+        counts, share = self.means[0][alone], self.word_shares(alone)
+        # After a known word the next one follows from both; a text's first word stands by itself.
+        known = np.zeros(len(pairs), bool)
+        known[1:] = (counts[:-1] > 0) & (pairs[1:] > 0)
+        (after,) = np.nonzero(known)
+        both = np.minimum(self.means[1][together[after]] / counts[after - 1], 1)
+        out = share.copy()
+        out[after] = PAIR_SHARE * both + (1 - PAIR_SHARE) * share[after]
+        return np.log10(out)
+
+    def word_shares(self, levels: np.ndarray) -> np.ndarray:
+        """The probability of words by themselves. Those of all words add up to 1."""
+        return np.where(levels > 0, self.means[0][levels] - self.discount, self.unseen) / max(self.tokens, 1)
 
     def score(self, piece: pa.Table, answers: pa.Table) -> pa.Table:
         """The log10 probability of each text of a piece."""
@@ -168,17 +198,12 @@ def _model_scores(rows: DataFrame, segments: DataFrame, part_bits: int, blocks:
     for many more texts than it was made from.
     """
     pieces = rows.groupBy("piece")
-    asked = pieces.applyInArrow(_asked(part_bits), "piece bigint, part int, keys binary").withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
+    asked = pieces.applyInArrow(_asked(part_bits), "piece bigint, part int, size int, keys binary").withColumn("block", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
     copies = segments.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
     answers = asked.groupBy("part", "block").cogroup(copies.groupBy("part", "block")).applyInPandas(_answered, "piece bigint, part int, levels binary")
     return pieces.cogroup(answers.groupBy("piece")).applyInArrow(lambda piece, answers: model.score(piece, answers), "_row bigint, score double")
 
 
-def _expected(level: np.ndarray) -> np.ndarray:
-    """The mean of the counts that a level stands for."""
-    return np.where(level > 0, 0.75 * 2.0**level - 0.5, 0.0)
-
-
 def with_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -199,9 +224,9 @@ def with_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     words = head.word.to_numpy().view(np.uint64)
     order = np.argsort(words)
     discount = once / (once + 2 * twice) if once else 0.5
-    model = Model(total, discount, discount * max(distinct, 1) / (distinct + 1))
     part_bits = (total // PART_TOKENS).bit_length()
-    segments = build_filter(texts, part_bits)
+    segments, means = build_filter(texts, part_bits)
+    model = Model(total, discount, discount * max(distinct, 1) / (distinct + 1), means)
     shared = docs.sparkSession.sparkContext.broadcast((words[order], head["count"].to_numpy(np.float64)[order]))
 
     def look_up(texts: pa.Array, rows: pa.Array) -> pa.Array:

@@ -43,9 +43,22 @@ def test_nothing_to_learn_from(spark):
 
 def test_filter_reads_counts_back(spark):
     text = " ".join(word for k in range(12) for word in [f"w{k}"] * 2**k)
-    (segment,) = lm.build_filter(spark.createDataFrame([(text,)], "text string"), 0).collect()
+    segments, means = lm.build_filter(spark.createDataFrame([(text,)], "text string"), 0)
+    (segment,) = segments.collect()
     keys, _ = lm._keys(lm.tokens(pa.array([" ".join(f"w{k}" for k in range(12))])))
     assert lm.levels(segment.bits, lm._short(keys[:12], 0)).tolist() == list(np.arange(12) + 1)
+    assert means[0][1:13].tolist() == [1, *(2**k for k in range(1, 12))]  # the end of the text is there once, too
+
+
+def test_word_shares_add_up_to_one(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(lm, "_model_scores", lambda rows, segments, part_bits, blocks, model: made.append(model) or rows.select("_row", F.lit(0.0).alias("score")))
+    texts = [prose(k, 300) for k in range(30)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    lm.with_scores(docs, docs)
+    counts = Counter(t for text in texts for t in _tokens(text))
+    levels = np.array([n.bit_length() for n in counts.values()] + [0] * (len(counts) + 1))
+    assert math.isclose(made[0].word_shares(levels).sum(), 1, rel_tol=1e-9)
 
 
 def test_every_word_and_pair_counts(spark, monkeypatch):
@@ -61,12 +74,19 @@ def test_every_word_and_pair_counts(spark, monkeypatch):
     once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
     discount = once / (once + 2 * twice)
 
-    def about(n: int) -> float:
-        return 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0.0
+    def means(counts: Counter) -> dict[int, float]:
+        alike: dict[int, list[int]] = {}
+        for n in counts.values():
+            alike.setdefault(n.bit_length(), []).append(n)
+        return {level: sum(some) / len(some) for level, some in alike.items()} | {0: 0.0}
 
+    alone, together = means(words), means(pairs)
     for k, text in enumerate(map(_tokens, texts)):
         total = 0.0
         for before, word in zip([None, *text], text):
-            share = (about(words[word]) - discount if words[word] else discount * len(words) / (len(words) + 1)) / sum(words.values())
-            total += math.log10(0.2 * min(about(pairs[before, word]) / max(about(words[before]), 1), 1) + 0.8 * share)
+            about = alone[words[word].bit_length()]
+            share = (about - discount if about else discount * len(words) / (len(words) + 1)) / sum(words.values())
+            if words[before]:
+                share = 0.2 * min(together[pairs[before, word].bit_length()] / alone[words[before].bit_length()], 1) + 0.8 * share
+            total += math.log10(share)
         assert math.isclose(got[k], total, rel_tol=0.02)  # a filter finds a few pairs that it doesn't hold

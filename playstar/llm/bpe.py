@@ -25,8 +25,8 @@ from playstar.llm.words import owners, per_text, text_function
 
 #: How byte-level tokenizers cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct chunks whose codes a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Bytes of chunks that a Python worker remembers before it starts afresh; each counts for ENTRY more.
+REMEMBERED, ENTRY = 32 << 20, 150
 #: Longest piece, in bytes, that is coded together with others.
 SHORT = 48
 NEVER = 1 << 30
@@ -110,6 +110,7 @@ class Bpe:
         self.forget()
 
     def forget(self) -> None:
+        self.remembered = 0
         self.compatible: dict[int, bool] = {}
         self.piece_at = {text: k for k, text in enumerate(self.special)}
         self.piece_codes = Ragged(np.array([*self.special.values()], np.int32), np.ones(len(self.special)))
@@ -241,7 +242,7 @@ class Bpe:
         blank, and each distinct chunk is coded once. A text stays whole if it has a special
         token, a blank after other white space or white space at its end.
         """
-        if len(self.chunk_at) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.forget()
         whole = np.zeros(len(texts), bool)
         for mark in (FIRST, *self.special):
@@ -276,6 +277,7 @@ class Bpe:
             self.learn(fresh)
         at = np.fromiter(map(self.piece_at.__getitem__, chain.from_iterable(pieces)), np.int64)
         self.chunk_codes += self.piece_codes.take(at).merged_rows(np.array(list(map(len, pieces))))
+        self.remembered += sum(map(len, new)) + ENTRY * len(new)
         self.chunk_at.update(zip(new, range(len(self.chunk_at), len(self.chunk_at) + len(new))))
 
     def decode(self, codes: Ragged) -> list[str]:

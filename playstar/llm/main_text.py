@@ -36,11 +36,15 @@ VOID = {"hr"}
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, set())}
 CLOSES |= dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})) | {"tr": ({"tr"}, {"table"})} | dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))
 ARTICLE = {"article", "main"}
+#: Elements whose names speak of the page around the text.
+WHOLE = {"html", "body", "main"}
 #: Elements that say nothing by themselves.
 PLAIN = {"div", "section", "center"}
 #: Elements, and words in a class, id or role, that frame the main text or interrupt it.
-FRAME = set("nav aside footer form menu dialog fieldset".split())
-FRAME_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies copyright disqus footer form login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+FRAME = set("nav aside footer menu dialog fieldset".split())
+FRAME_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies copyright disqus footer login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names with one of these tell what a page has, as in ``has-sidebar``, not what an element is.
+ABOUT_PAGE = set("has with no without enabled disabled".split())
 TEXT_WORDS = set("article body content entry main post story text".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
@@ -125,8 +129,15 @@ class Tree:
 
 
 def _element(name: str, attributes: str) -> tuple[str, ...]:
-    named = {part for value in _NAMES.findall(attributes) for part in re.split(r"[^a-z]+", value.lower())} if attributes else set()
-    hint = "frame" if named & FRAME_WORDS else "text" if named & TEXT_WORDS else "head" if "header" in named else "plain"
+    """A name counts by its words, and ``comment-body`` is a comment. Where one name speaks for the main
+    text and another for the frame, as in ``content sidebar-right``, that says little either way."""
+    hints = set()
+    for name_ in " ".join(_NAMES.findall(attributes)).replace('"', " ").replace("'", " ").lower().split() if attributes else ():
+        named = set(re.split(r"[^a-z]+", name_))
+        hints.add("plain" if named & ABOUT_PAGE else "frame" if named & FRAME_WORDS else "text" if named & TEXT_WORDS else "head" if "header" in named else "plain")
+    hint = "both" if {"frame", "text"} <= hints else next((h for h in ("frame", "text", "head") if h in hints), "plain")
+    if name in WHOLE:
+        return (f"tag {name}",)
     return (f"named {hint}",) if name in PLAIN else (f"tag {name}", f"named {hint}")
 
 
@@ -138,12 +149,15 @@ class Weights(NamedTuple):
     pairs: np.ndarray  # of each child's state, given the parent's; for elements and for texts
 
 
+FRAMED = 200  # more than many long paragraphs, as comments have them
 #: What is known before a page is seen: evidence for the frame, for the main text and for a container.
-KNOWN = {f"tag {name}": (6, 0, 0) for name in FRAME} | {"named frame": (6, 0, 0), "tag header": (2.5, 0, 0), "named head": (2.5, 0, 0)}
-KNOWN |= {f"tag {name}": (0, 6, 0) for name in ARTICLE} | {"named text": (0, 6, 3), "root": (0, 0, 6), "tag body": (0, 0, 6), "tag html": (0, 0, 6)}
+KNOWN = {f"tag {name}": (FRAMED, 0, 0) for name in FRAME} | {"named frame": (FRAMED, 0, 0), "tag form": (6, 0, 0), "tag header": (2.5, 0, 0), "named head": (2.5, 0, 0)}
+KNOWN |= {f"tag {name}": (0, 6, 0) for name in ARTICLE} | {"named text": (0, 6, 3), "named both": (0, 1, 1), "root": (0, 0, 6), "tag body": (0, 0, 6), "tag html": (0, 0, 6)}
+NEVER = 1e-80  # what is in a frame belongs to it
 #: Pairs of states counted before the first page: rows for parents, columns for children.
-START = np.array([[[200, 1, 1], [20, 200, 0.1], [20, 20, 20]], [[200, 1, 0.1], [1, 200, 0.1], [10, 20, 0.1]]])
-MOST = 0.4  # evidence of a counted feature, either way
+START = np.array([[[200, NEVER, NEVER], [20, 200, 0.1], [20, 20, 20]], [[200, NEVER, NEVER], [1, 200, 0.1], [10, 20, 0.1]]])
+SURE = 20  # nodes with a feature from which its count weighs as much as what is known before
+MOST = 1  # evidence of a counted feature, either way
 
 
 def count_labels(tree: Tree) -> Counter:
@@ -171,8 +185,8 @@ def count_labels(tree: Tree) -> Counter:
 def weights(counts: dict[str, int]) -> Weights:
     """The potentials that counts on labelled pages and prior knowledge give.
 
-    A feature's evidence is how much more often nodes of one state have it than those of others,
-    within limits, as pages elsewhere are built in other ways.
+    A feature's evidence is how much more often nodes of one state have it than those of others. The
+    more nodes have it, the more that counts beside what is known before.
     """
     pairs = START.copy()
     for at in np.ndindex(pairs.shape):
@@ -183,7 +197,8 @@ def weights(counts: dict[str, int]) -> Weights:
         alike = [other for other in counts if other[1:].split(" ")[0] == name.split(" ")[0]]
         of = np.array([sum(counts[other] for other in alike if other[0] == str(state)) for state in range(3)], float)
         share = np.log((seen + 1) / (of + 10))
-        table[name] = np.clip(share - share.mean(), -MOST, MOST) + KNOWN.get(name, (0, 0, 0))
+        trust = (n := sum(counts.get(f"{state}{name}", 0) for state in range(3))) / (n + SURE)
+        table[name] = trust * np.clip(share - share.mean(), -MOST, MOST) + (1 - trust / 2) * np.array(KNOWN.get(name, (0, 0, 0)), float)
     return Weights(table, np.log(pairs / pairs.sum(2, keepdims=True)))
 
 
@@ -220,7 +235,9 @@ def train(pages: DataFrame, key: str = "page_id", html: str = "html", sample: in
         for batch in batches:
             yield pd.DataFrame(count_labels(_parsed(batch[html].tolist())).items(), columns=["name", "n"])
 
-    picked = pages.select(key, html).orderBy(F.xxhash64(key), key).limit(sample).select(html)
+    # Only keys are put in order; then the pages of those that came first are read.
+    first = w.settled(pages.select(F.xxhash64(key).alias("_hash"), key).distinct().orderBy("_hash", key).limit(sample).select(key))
+    picked = pages.select(key, html).join(F.broadcast(first), key, "left_semi").select(html)
     rows = picked.mapInPandas(count, "name string, n bigint").groupBy("name").agg(F.sum("n").alias("n")).collect()
     return weights({r.name: r.n for r in rows})
 

@@ -3,8 +3,8 @@
 Each text is measured once: words, symbols, repeated lines and repeated passages. The failures are
 then counted per host, and a host's failure rate is drawn towards the rate of all hosts by a beta
 prior fitted to them, so a host with three pages isn't judged like one with a million. At a host
-whose rate stays high, a document must also meet the strict limits. A clean document meets both
-and is kept wherever it comes from.
+whose rate stands out from those of all hosts, a document must also meet the strict limits. A clean
+document meets both and is kept wherever it comes from.
 """
 
 from __future__ import annotations
@@ -111,12 +111,13 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
     return hosts.withColumn("rate", (F.col("failures") + weight * mean) / (F.col("docs") + weight))
 
 
-def with_rules(docs: DataFrame, text: str = "text", host: str = "source", most: float = 0.5) -> DataFrame:
+def with_rules(docs: DataFrame, text: str = "text", host: str = "source", most: float = 0.75) -> DataFrame:
     """``docs`` with the measures, ``base_failed``, ``host_rate`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30% of the words in repeated passages of eight
-    words. ``kept``: false for those and for documents beyond the limits, which are strict at
-    hosts with a ``host_rate`` above ``most``. A null or empty text has no words and fails. A
+    words. ``kept``: false for those and for documents beyond the limits. These are strict at hosts
+    whose rate is more than ``most`` standard deviations of all hosts' rates above their mean, each
+    host weighing as much as its documents. A null or empty text has no words and fails. A
     document without a host, or in a table where nothing failed, meets the normal limits.
     Repeated rows count once each. Columns of ``docs`` with these names are replaced.
     """
@@ -124,12 +125,15 @@ def with_rules(docs: DataFrame, text: str = "text", host: str = "source", most:
     docs = docs.drop(*own)
     m = F.col("_m")
     base = (m.n_words < 20) | (100 * m.n_repeat_words > 30 * m.n_words)
-    judged = docs.select(F.col(host).alias("_host"), measures(text).alias("_m"))
-    rates = host_rates(judged.select("_host", (base | _beyond(STRICT)).alias("failed")), "_host")
-    rates = rates.select("_host", F.col("rate").alias("host_rate"))
+    measured = w.settled(docs.withColumn("_m", measures(text)).withColumn("_host", F.col(host)))
+    rates = host_rates(measured.select("_host", (base | _beyond(STRICT)).alias("failed")), "_host").select("_host", "docs", F.col("rate").alias("host_rate"))
+    mean = F.sum(F.col("docs") * F.col("host_rate")) / F.sum("docs")
+    square = F.sum(F.col("docs") * F.col("host_rate") ** 2) / F.sum("docs")
+    middle, square = rates.agg(mean, square).first() if rates.take(1) else (1.0, 1.0)
+    limit = middle + most * max(square - middle**2, 0.0) ** 0.5
     return (
-        docs.withColumn("_m", measures(text)).withColumn("_host", F.col(host)).join(rates, "_host", "left")
+        measured.join(rates.drop("docs"), "_host", "left")
         .withColumn("base_failed", base)
-        .withColumn("kept", ~F.when(F.col("host_rate") > most, base | _beyond(STRICT)).otherwise(base | _beyond(NORMAL)))
+        .withColumn("kept", ~F.when(F.col("host_rate") > limit + 1e-12, base | _beyond(STRICT)).otherwise(base | _beyond(NORMAL)))
         .select(*docs.columns, "_m.*", "base_failed", "host_rate", "kept")
     )

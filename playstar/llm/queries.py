@@ -105,9 +105,10 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence of every document, by its own notice or that of its folder (site, then language)."""
-    docs = documents(spark, folder, "source", "lang").withColumn("path", F.concat_ws("/", "source", "lang", "doc_id"))
-    return with_licenses(docs).select("doc_id", "path", "license", "license_cosine", "license_from")
+    """The licence of every document by its own notice. These documents lie in no directories, so none
+    is passed on."""
+    docs = documents(spark, folder, "source").withColumn("path", F.lit(None).cast("string"))
+    return with_licenses(docs).select("doc_id", "source", "license", "license_cosine", "license_from")
 
 
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from playstar.llm import words as w
 
 BLANK = "▁"
 UNKNOWN = 10.0
-REMEMBERED = 500_000
+REMEMBERED, ENTRY = 32 << 20, 100  # bytes of words that a worker remembers; each counts for ENTRY more
 #: Scores from here down mark pieces that are never meant to win, such as runs of blanks.
 NEVER = -1e8
 
@@ -68,7 +68,11 @@ class Counter:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(pieces.values()) - UNKNOWN
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.remembered = 0
 
     def pieces_in(self, word: str) -> int:
         best, count = [0.0] * (len(word) + 1), [0] * (len(word) + 1)
@@ -91,10 +95,11 @@ class Counter:
         parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if self.remembered > REMEMBERED:
+            self.forget()
         for word in words:
             if word not in self.known:
+                self.remembered += len(word) + ENTRY
                 self.known[word] = self.pieces_in(BLANK + word)
         counts = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         totals = w.per_text(counts, parts.offsets.to_numpy() - parts.offsets[0].as_py())
@@ -115,5 +120,5 @@ def with_token_counts(docs: DataFrame, model_file: str, text: str = "text") -> D
     """
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rsplit("/", 1)[-1]
-    count = w.text_function(lambda texts: pa.array(_loaded(name).count(texts)), "bigint", after=lambda: _loaded(name).known.clear())
+    count = w.text_function(lambda texts: pa.array(_loaded(name).count(texts)), "bigint", after=lambda: _loaded(name).forget())
     return docs.withColumn("n_tokens", count(text))

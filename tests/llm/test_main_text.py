@@ -48,3 +48,28 @@ def test_marginals_equal_the_sum_over_all_states():
         for k, s in enumerate(states):
             total[k, s] += np.exp(score)
     assert marginals(tree, model) == pytest.approx(total[:, 1] / total.sum(1))
+
+
+def _kept(model, html: str) -> str:
+    tree = Tree()
+    tree.add_page(html)
+    return "\n".join(text for text, chance in zip(tree.texts, marginals(tree, model)) if text and chance > 0.5)
+
+
+def test_everyday_class_names(spark):
+    data, _ = _pages(30)
+    paragraphs = [prose(k, 40) for k in range(8)]
+    article, others = ("".join(f"<p>{p}</p>" for p in some) for some in (paragraphs[:4], paragraphs[4:]))
+    for model in (weights({}), train(spark.createDataFrame(data, "page_id int, html string"))):
+        for names in ('id="content" class="sidebar-right"', 'class="post share-enabled"', "class='has-comments entry'"):
+            for frame in ('class="comment-body"', 'id="sidebar"', 'class="widget widget_text"'):
+                page = f"<body><nav><a href=x>Home</a></nav><div {names}>{article}</div><div {frame}>{others}</div><footer>c</footer>"
+                assert _kept(model, page) == "\n".join(paragraphs[:4]), (names, frame)
+
+
+def test_training_finds_articles_that_nothing_marks(spark):
+    data, expected = _pages(60)
+    model = train(spark.createDataFrame(data[:40], "page_id int, html string"), sample=30)
+    unmarked = [html.replace("article>", "div>") for _, html in data[40:]]
+    hits = {name: sum(_kept(m, page) == text for page, text in zip(unmarked, expected[40:])) for name, m in (("untrained", weights({})), ("trained", model))}
+    assert hits["trained"] >= 18 > 5 > hits["untrained"]

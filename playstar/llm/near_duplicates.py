@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm import words as w
@@ -27,7 +27,7 @@ from playstar.operators.graph import connected_components
 BANDS, ROWS = 36, 5  # two sets at 0.8 miss each other with a chance below one in a million
 REGISTERS = BANDS * ROWS
 STEP = np.log(1.001)  # of the scale
-BLOCK = 256
+BLOCK, SEEKERS = 256, 2048  # members and visitors that are compared at a time
 _DRAWS = np.random.default_rng(5).integers(0, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -102,15 +102,15 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _set(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint32)
+    return np.frombuffer(packed, np.uint64)
 
 
 def _packed(length: int):
-    """The class and the sorted shingles, at 32 bits each, of every text."""
+    """The class and the sorted shingles of every text."""
 
     def pack(texts: pa.Array) -> pa.Array:
         sets = w.shingle_sets(w.words(texts, lower=True), length)
-        return w.struct(kind=_kinds(sets), shingles=[np.unique(sets.hashes[a:b] >> np.uint64(32)).astype(np.uint32).tobytes() for a, b in zip(sets.begins, sets.begins[1:])])
+        return w.struct(kind=_kinds(sets), shingles=[sets.hashes[a:b].tobytes() for a, b in zip(sets.begins, sets.begins[1:])])
 
     return w.text_function(pack, "struct<kind:bigint,shingles:binary>")
 
@@ -136,19 +136,26 @@ def _confirmed(percent: int):
 def _late_links(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links that comparing each band's members with its pivot has missed.
 
-    Members of a band's largest component need no more links among each other. All others visit
-    every block of the band's members.
+    Members of a band's largest component need no more links among each other. All others are
+    seekers that meet every member. Both are cut into blocks, and each block of seekers meets each
+    block of members apart, so that what is compared at a time stays the same however many texts
+    share a band.
     """
     rest = members.where("kind != pivot").join(components.select(F.col("vertex").alias("kind"), "component"), "kind", "left")
     rest = rest.select("band", "slot", "kind", F.coalesce("component", "kind").alias("component"))
     counts = rest.groupBy("band", "component").agg(F.count("*").alias("c"))
-    per_band = counts.groupBy("band").agg(F.max_by("component", F.struct("c", "component")).alias("largest"), F.sum("c").alias("all"), F.count("*").alias("components"))
+    per_band = counts.groupBy("band").agg(F.max_by("component", F.struct("c", "component")).alias("largest"), F.max("c").alias("most"), F.sum("c").alias("all"), F.count("*").alias("components"))
     rest = rest.join(per_band.where("components > 1"), "band")
-    blocks = F.ceil(F.col("all") / BLOCK)
-    at_home = rest.withColumn("block", F.pmod(F.xxhash64("kind"), blocks)).withColumn("seeks", F.lit(False))
-    visits = rest.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).withColumn("seeks", F.lit(True))
-    rows = at_home.unionByName(visits).select("band", "block", "slot", "kind", "component", "seeks")
-    return rows.join(sets, "kind").groupBy("band", "block").applyInPandas(_confirmed(percent), "a bigint, b bigint")
+    blocks, crowds = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("most")) / SEEKERS)
+
+    def copied(number: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), number - 1))
+
+    at_home = rest.withColumn("block", F.pmod(F.xxhash64("kind"), blocks)).withColumn("crowd", copied(crowds)).withColumn("seeks", F.lit(False))
+    seekers = rest.where("component != largest").withColumn("crowd", F.pmod(F.xxhash64("kind", F.lit(1)), crowds))
+    visits = seekers.withColumn("block", copied(blocks)).withColumn("seeks", F.lit(True))
+    rows = at_home.unionByName(visits).select("band", "block", "crowd", "slot", "kind", "component", "seeks")
+    return rows.join(sets, "kind").groupBy("band", "block", "crowd").applyInPandas(_confirmed(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:

@@ -61,3 +61,30 @@ def test_sketches_merge():
     a, b = prose(1, 300), prose(2, 300)
     one, two, both = (w.shingle_sets(w.words(pa.array([t])), 1) for t in (a, b, f"{a} {b}"))
     assert np.array_equal(np.maximum(nd.sketches(one), nd.sketches(two)), nd.sketches(both))
+
+
+def test_blocks_stay_small_on_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 16)
+    monkeypatch.setattr(nd, "SEEKERS", 32)
+    sizes = spark.sparkContext.accumulator(0)
+    compare = nd._confirmed
+
+    def watched(percent: int):
+        inner = compare(percent)
+
+        def run(block):
+            sizes.add(int(len(block) > 2 * (16 + 32)))
+            return inner(block)
+
+        return run
+
+    monkeypatch.setattr(nd, "_confirmed", watched)
+    template = prose(3, 200).split()
+    texts = []
+    for k in range(300):  # about 0.75 alike; every tenth page is there in two versions
+        page = template[:172] + prose(1000 + k - (k % 10 == 1), 28).split()
+        texts.append(" ".join(page if k % 10 != 1 else page[:-1] + ["other"]))
+    root, _ = _groups(texts, 2)
+    got = {r.doc_id: r.component_id for r in nd.near_duplicates(spark.createDataFrame(rows(texts), SCHEMA), length=2).collect()}
+    assert [got[k] for k in range(300)] == root and 100 < len(set(root)) < 300
+    assert sizes.value == 0

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
+import numpy as np
 import pyarrow as pa
 
 from playstar.llm.fingerprints import edit_test, likeness, signatures
@@ -51,3 +53,26 @@ def test_punctuation_around_common_words():
     for left, right in ('""', "()", "«»", "“”", "「」", "*;"):
         plain, marked = (signatures(pa.array([f"{the} quick fox {of} old town"])) for the, of in (("the", "of"), (f"{left}the{right}", f"{left}of{right}")))
         assert set(plain.hashes.tolist()) & set(marked.hashes.tolist())
+
+
+def test_chains_equal_a_plain_version():
+    rnd = random.Random(4)
+    words = [[rnd.choice(["the", "of", "to"]) if k % 4 == 0 or rnd.random() < 0.2 else f"w{rnd.randrange(12)}" for k in range(60)] for _ in range(80)]
+
+    def chains(text: list[str]) -> set[tuple[str, ...]]:
+        found = {tuple(text[:2])}
+        for k, word in enumerate(text):
+            content = [x for x in text[k:] if x[0] == "w"][:2]
+            found |= {tuple(content)} if word[0] != "w" and content else set()
+        return found
+
+    sets = list(map(chains, words))
+    a, b = signatures(pa.array(map(" ".join, words))), signatures(pa.array(map(" ".join, words[1:] + words[:1])))
+    assert np.diff(a.begins).tolist() == [*map(len, sets)]
+    assert likeness(a, b).tolist() == [len(x & y) / len(x | y) for x, y in zip(sets, sets[1:] + sets[:1])]
+
+
+def test_null_and_repeated_keys(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (5, prose(1, 40)), (5, prose(1, 40)), (5, None), (9, "z")], "doc_id bigint, text string")
+    got = edit_test(docs.repartition(4)).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == sorted([(0, 5), (0, 5), (5, 0), (9, 1)] + [(5, len(prose(1, 40)))] * 2)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playstar.llm.quality_rules import with_rules
-from playstar.llm.quality_votes import learn, with_votes
+from playstar.llm.quality_votes import fit, learn, term_counts, votes, with_votes
 from tests.llm.texts import ODD, SCHEMA, prose, rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,3 +67,22 @@ def test_without_labels_every_score_is_even(spark):
 @pytest.mark.parametrize("function", [with_rules, lambda docs: with_votes(docs, None)])
 def test_empty_table(spark, function):
     assert function(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_votes_equal_a_plain_count(spark):
+    rnd = np.random.default_rng(7)
+    texts = [prose(k, 30) for k in range(60)]
+    model = fit(term_counts(pa.array(texts)), rnd.integers(0, 2, 60), rnd.uniform(1, 5, 60), dimensions=8)
+    asked = [prose(k, 20) for k in range(100, 110)]
+    for text, got in zip(asked, votes(pa.array(asked), model, neighbours=5)):
+        vector = (np.sqrt(term_counts(pa.array([text]))[0]) * model.rarity) @ model.axes
+        near = sorted(((float(vector @ v / np.linalg.norm(vector)), k) for k, v in enumerate(model.vectors)), reverse=True)[:5]
+        voices = [(max(cosine, 0) ** 8 * model.weights[k], model.labels[k]) for cosine, k in near]
+        assert got == pytest.approx(sum(v * label for v, label in voices) / sum(v for v, _ in voices), abs=1e-3)
+
+
+def test_one_text_with_both_labels_is_even(spark):
+    docs = spark.createDataFrame([*rows([prose(1, 50)] * 8), *rows([prose(1, 50)] * 2)], SCHEMA)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(2, 8)], "doc_id bigint, quality int")
+    scores = [r.score for r in with_votes(docs, learn(docs, labels)).collect()]
+    assert scores == pytest.approx([0.5] * 10)

@@ -25,7 +25,7 @@ from playstar.plans import staging as stg
 from playstar.plans import star_schema as star
 from playstar.plans.etl import QUARANTINE, REPORT_SCHEMA
 from playstar.plans.model import ALL_TABLES, ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playstar.session import new_run_dir
+from playstar.session import file_system, new_run_dir
 from playstar.sources.json_records import accepted
 from playstar.sources.landing import Landing
 from playstar.spec import ColumnSpec, TableSpec
@@ -110,6 +110,8 @@ class LiveStar:
                 new[name] = tables.write(name, found.subtract(tables.read(name)) if tables.folders[name] else found)
         before_commit()
         tables.commit({name: tables.folders[name] + folders for name, folders in new.items() if folders}, next_id=self._next_id)
+        system, folder = file_system(self.spark, parsed)
+        system.delete(folder(parsed), True)  # made above; it names people
         if any(len(folders) > MOST_FOLDERS for folders in tables.folders.values()):
             tables.compact()
         return True
@@ -146,13 +148,15 @@ class LiveStar:
     def erase_users(self, user_ids: DataFrame) -> DataFrame:
         """Remove everything stored about the users in the only column of ``user_ids``.
 
-        Rows without a user id stay. Lines in the quarantine couldn't be read, so they name no user
-        here; the log files themselves are left alone.
+        Rows without a user id stay. Quarantined lines go if they speak of these users
+        (:func:`playstar.plans.staging.rejected_lines_of`). The log files themselves are left alone, and
+        folders that only earlier snapshots name keep their rows until they are deleted.
         """
         self.tables.reload()
         ids = user_ids.toDF("user_id").where("user_id is not null").select(F.col("user_id").cast("string")).distinct()
         by_id = {name: ids for name in (SONGPLAY.name, TIME.name, USERS.name, f"{SONGPLAY.name}_rejects", f"{USERS.name}_rejects")}
-        return self._remove({STAGING_EVENTS.name: ids.select(F.col("user_id").try_cast("int").alias("userId")), **by_id})
+        lines = stg.rejected_lines_of(ids, self.tables.read(STAGING_EVENTS.name), self.tables.read("quarantine"))
+        return self._remove({"quarantine": lines, STAGING_EVENTS.name: ids.select(F.col("user_id").try_cast("int").alias("userId")), **by_id})
 
     def withdraw(self, prefixes: list[str]) -> DataFrame:
         """Take back all files whose paths start with one of ``prefixes``, so that corrected ones can

@@ -7,7 +7,7 @@ with its reason, and blank log lines are the only input neither loaded nor rejec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.plans.model import STAGING_EVENTS, STAGING_SONGS
@@ -113,3 +113,32 @@ def quarantine(landing: Landing, paths: list[str] | None = None) -> DataFrame:
     return event_rejects(parse_event_lines(landing, paths)).unionByName(
         song_rejects(parse_track_files(landing))
     )
+
+
+def _text_under(key: str) -> Column:
+    """The text under a key of a rejected line, which may break off later on."""
+    quoted = F.regexp_extract("raw", rf'"{key}"\s*:\s*("[^"\\]*+(?:\\.[^"\\]*+)*+")', 1)
+    return F.get(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>"), 0)
+
+
+def rejected_lines_of(users: DataFrame, events: DataFrame, rejects: DataFrame) -> DataFrame:
+    """(source, path, line_no) of the quarantined log lines that speak of ``users`` (``user_id``).
+
+    A line speaks of the user whose id it names, however the key is capitalised. One that breaks
+    off before its id is complete speaks of everyone with its first and last name in ``events``, and
+    with its registration time if it gets that far.
+    """
+    number = r'"?\s*(\d+)(?:\.\d*)?\s*[",}]'
+    lines = rejects.where("source = 'events'").select(
+        "source", "path", "line_no",
+        F.regexp_extract("raw", rf'(?i)"userid"\s*:\s*{number}', 1).try_cast("bigint").alias("_id"),
+        _text_under("firstName").alias("_first"),
+        _text_under("lastName").alias("_last"),
+        F.regexp_extract("raw", rf'"registration"\s*:\s*{number}', 1).try_cast("bigint").alias("_since"),
+    )
+    ids = users.select(F.col("user_id").try_cast("bigint").alias("_id")).distinct()
+    people = events.select(F.col("userId").cast("bigint").alias("_id"), "firstName", "lastName", F.col("registration").try_cast("double").try_cast("bigint").alias("since"))
+    people = people.join(ids, "_id", "left_semi").drop("_id").distinct()
+    same = (F.col("_first") == F.col("firstName")) & (F.col("_last") == F.col("lastName")) & (F.col("_since").isNull() | (F.col("_since") == F.col("since")))
+    found = lines.join(ids, "_id", "left_semi").select("source", "path", "line_no")
+    return found.union(lines.where("_id is null").join(people, same, "left_semi").select("source", "path", "line_no")).distinct()

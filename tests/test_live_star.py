@@ -12,6 +12,7 @@ from playstar.operators.tables import Warehouse
 from playstar.plans.etl import SongplayEtl
 from playstar.plans.live_star import LiveStar
 from playstar.plans.model import ALL_TABLES, SONGPLAY, STAGING_EVENTS, TIME, USERS
+from playstar.plans.staging import rejected_lines_of
 from playstar.session import new_run_dir
 from playstar.sources.landing import Landing
 
@@ -117,3 +118,19 @@ def test_erase_and_withdraw(spark):
     assert now[SONGPLAY.name] == Counter({r: n for r, n in whole[SONGPLAY.name].items() if r not in mine})
     assert now[USERS.name].total() == 2 and now[TIME.name].total() == now[SONGPLAY.name].total()
     assert all(r.removed == 0 for r in live.erase_users(users).collect())
+
+    # A line of user 8 was too long to load.
+    assert live.tables.read("quarantine").where("reason = 'too_long'").count() == 1
+    live.erase_users(spark.createDataFrame([(8,)], "u int"))
+    assert sorted(r.reason for r in live.tables.read("quarantine").collect()) == ["malformed", "malformed"]
+
+
+def test_quarantined_lines_of_a_user(spark):
+    # Invented lines, most of them cut off on purpose.
+    name = '{"firstName": "Zo\\u00eb", "gender": "F", "lastName": "O\'Hara \\"Z\\""'
+    theirs = ['{"userId": "12", "gender": "xx"}', '{"userID":12,"ts":"x"}', '{"userId": 12.0, ', name, name + ', "registration": 1540000000000.0, "userId": "1', name + ', "registration": 154']
+    others = ['{"userId": "123"}', '{"userId": "12', '{"userId": 1', name + ', "registration": 1550000000000.0, "se', name + ', "userId": "13"', '{"firstName": "Zo\\u00eb", "lastN', "{", "", None]
+    rejects = spark.createDataFrame([("events", "f", k, "malformed", raw) for k, raw in enumerate(theirs + others)] + [("songs", "f", None, "malformed", theirs[0])], "source string, path string, line_no int, reason string, raw string")
+    events = spark.createDataFrame([(12, "Zoë", 'O\'Hara "Z"', 1.54e12), (13, "Zoë", "Li", 1.55e12), (12, None, None, None)], "userId int, firstName string, lastName string, registration double")
+    found = rejected_lines_of(spark.createDataFrame([("12",), ("x",)], "user_id string"), events, rejects)
+    assert sorted(r.line_no for r in found.collect()) == [*range(len(theirs))]

@@ -89,3 +89,12 @@ def test_one_large_file(spark, tmp_path):
     assert sorted((r.line_no, r.song) for r in loaded) == [(k + 1, f"S{k}") for k in range(400) if k % 3]
     reasons = [None, "malformed", "bad_value", "too_long"]
     assert sorted((r.line_no, r.reason, r.line) for r in bad) == [(k + 1, reasons[k // 3 % 4], lines[k]) for k in range(0, 400, 3) if k // 3 % 4]
+
+
+def test_catalogue_files_are_read_once(spark, tmp_path):
+    file = tmp_path / "songs" / "A" / "one.json"
+    file.parent.mkdir(parents=True)
+    file.write_text('{"title": "first"}\n')
+    found = read_track_files(spark, f"{tmp_path}/songs/")
+    file.write_text('{"title": "later"}\n')
+    assert [r.body for r in found.collect()] == ['{"title": "first"}\n']

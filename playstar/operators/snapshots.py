@@ -51,7 +51,7 @@ class Snapshots:
         folders = self.folders[table] if folders is None else folders
         schema = self.specs[table].schema
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty, so joins with it cost nothing
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
     def write(self, table: str, rows: DataFrame, files: int | None = None) -> list[str]:

@@ -37,7 +37,7 @@ class IncrementalEventLoad:
         """Paths recorded by committed batches."""
         committed = self._committed()
         if committed.limit(1).count() == 0:
-            return self.spark.createDataFrame([], "file_path string")
+            return self.spark.createDataFrame([], "file_path string").limit(0)  # known to be empty: nothing is shuffled for it
         ledger = self.spark.read.parquet(f"{self.root}/files")
         return ledger.join(committed, "batch", "left_semi").select("file_path").distinct()
 

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from playstar.operators.snapshots import Snapshots
+from playstar.plans.incremental import IncrementalEventLoad
 from playstar.plans.model import STAGING_EVENTS
+from playstar.sources.landing import read_landing_tables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_first_load_joins_no_ledger(spark, sf001, tmp_path):
+    lines = read_landing_tables(spark, sf001).log_lines
+    assert "Join" not in _plan(lines.join(IncrementalEventLoad(spark, f"{tmp_path}/a").loaded_files(), "file_path", "left_anti"))
+
+
 def test_empty_table_joins_nothing(spark, tmp_path):
     users = Snapshots(spark, f"{tmp_path}/b", [STAGING_EVENTS]).read(STAGING_EVENTS.name).select("userId")
     assert "Join" not in _plan(spark.range(9).toDF("userId").join(users, "userId", "left_anti"))

@@ -6,6 +6,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playstar.plans.etl import QUARANTINE, refresh_from_files
 from playstar.plans.model import SONGPLAY, STAGING_EVENTS, STAGING_SONGS
@@ -91,6 +92,20 @@ def test_one_large_file(spark, tmp_path):
     assert sorted((r.line_no, r.reason, r.line) for r in bad) == [(k + 1, reasons[k // 3 % 4], lines[k]) for k in range(0, 400, 3) if k // 3 % 4]
 
 
+def test_a_large_file_is_stored_without_sorting_it(spark, tmp_path, monkeypatch):
+    (tmp_path / "all.json").write_text(f"{_event()}\n")
+    writers, write = [], DataFrameWriter.parquet
+
+    def watched(self, path, *more, **options):
+        writers.append((path, int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        write(self, path, *more, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    out = str(tmp_path / "out")
+    load_large_log_file(spark, str(tmp_path / "all.json"), [f"$['{k}']" for k in KEYS], out)
+    assert dict(writers)[out] == 2  # with none, Spark sorts each task's rows by folder
+
+
 def test_catalogue_files_are_read_once(spark, tmp_path):
     file = tmp_path / "songs" / "A" / "one.json"
     file.parent.mkdir(parents=True)

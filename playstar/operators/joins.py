@@ -67,18 +67,20 @@ def skew_safe_join(
     how: str = "inner",
     min_share: float | None = None,
     tasks: int | None = None,
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """``big`` joined to ``small`` on equal keys (NULL never matches).
 
     ``how`` is 'inner' or 'left'. Both inputs keep all their columns; the caller selects. ``tasks``
-    is the number of tasks that share the join, by default that of a shuffle.
+    is the number of tasks that share the join, by default that of a shuffle. Hot keys are looked for
+    in ``keys_in``, if given: a table that holds the same keys and is cheaper to read than ``big``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     pairs = _as_pairs(big_key, small_key)
     big_cols, small_cols = [p[0] for p in pairs], [p[1] for p in pairs]
     cond = reduce(lambda a, b: a & b, [F.col(b) == F.col(s) for b, s in pairs])
-    hot = hot_keys(big, big_cols, min_share or hot_share(big.sparkSession))
+    hot = hot_keys(keys_in or big, big_cols, min_share or hot_share(big.sparkSession))
     if not hot:
         return big.join(small, cond, how)
     tasks = tasks or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -59,13 +59,14 @@ def star_join(
 
     Each dimension is ``(frame, key, {dimension column: output name})`` and must already hold
     one row per key (see :func:`first_per_key`), so no join multiplies fact rows. A key that many
-    fact rows share is spread over several tasks.
+    fact rows share is spread over several tasks; such keys are found in the fact itself, so the joins
+    before are not run for it.
     """
     out = fact
     names = list(fact.columns)
     for i, (dim, key, renamed) in enumerate(dimensions):
         taken = dim.select(F.col(key).alias(f"_key{i}"), *[F.col(src).alias(dst) for src, dst in renamed.items()])
-        out = skew_safe_join(out, taken, key, f"_key{i}", "left").drop(f"_key{i}")
+        out = skew_safe_join(out, taken, key, f"_key{i}", "left", keys_in=fact).drop(f"_key{i}")
         names += renamed.values()
     return out.select(*names)
 

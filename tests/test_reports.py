@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstar import entrypoints
+from playstar.operators import joins
 from playstar.operators.constraints import enforce_not_null
 from playstar.plans.analytics import play_length_percentiles
 from playstar.plans.models import churn_prediction
@@ -53,6 +54,14 @@ def test_star_join_keeps_each_play_once(spark):
     assert (cube["song_year"].plays, cube["play_month,gender"].play_month) == (40, dt.date(2018, 11, 1))
 
 
+def test_star_join_looks_for_hot_keys_in_the_fact_only(spark, monkeypatch):
+    seen, find = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda df, *more: seen.append(df.columns) or find(df, *more))
+    star = _star(spark)
+    analyst_star_join(**star)
+    assert seen == [star["songplay"].columns] * 4  # columns of a dimension would mean that a join runs again
+
+
 def test_percentiles_by_nearest_rank(spark):
     lengths = [100 + k / 10 for k in range(101)]
     plays = spark.createDataFrame([("NextSong", "free", x) for x in lengths] + [("NextSong", "paid", 5.5)], "page string, level string, length double")

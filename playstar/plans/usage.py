@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar.session import new_run_dir
+
 CUBE = ("play_month", "level", "gender", "song_year")
 
 
@@ -31,14 +35,31 @@ def artist_plays_by_level(songplay: DataFrame, songs: DataFrame) -> DataFrame:
     return counts.join(names, "artist_id", "left").select("artist_id", "artist_name", "level", "plays", "listeners", "switched")
 
 
+def _distinct_in_cube(plays: DataFrame, member: str, *more: Column) -> DataFrame:
+    """For every combination of every subset of CUBE, the distinct non-NULL values of ``member``.
+
+    All rows of a member lie in one partition, so the subsets, which multiply them, never leave it. What
+    is shuffled after that is one row per combination and task.
+    """
+    rows = plays.groupBy(member, *CUBE).agg(F.sum("n").alias("n")).repartition(member)
+    every = rows.withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE) - 1))))
+    kept = [F.when(F.col("_set").bitwiseAND(1 << i) != 0, F.col(c)).alias(c) for i, c in enumerate(CUBE)]
+    per_member = every.select("_set", *kept, member, "n").groupBy("_set", *CUBE, member).agg(F.sum("n").alias("n"))
+    return per_member.groupBy("_set", *CUBE).agg(F.count(member).alias(f"{member}s"), *more)
+
+
 def play_cube(joined: DataFrame) -> DataFrame:
     """Plays, listeners and songs for every combination of month, level, gender and release year,
-    with all subtotals. Equal plays are counted together before the cube multiplies them."""
+    with all subtotals. Equal plays are counted together and stored before the cube multiplies them."""
     month = F.trunc(F.col("start_time").cast("date"), "month").alias("play_month")
-    plays = joined.groupBy(month, "level", "gender", "song_year", "user_id", "song_id").agg(F.count("*").alias("n"))
-    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
-    cube = plays.cube(*CUBE).agg(names.alias("grouping"), F.sum("n").alias("plays"), F.countDistinct("user_id").alias("listeners"), F.countDistinct("song_id").alias("songs"))
-    return cube.select("grouping", *CUBE, "plays", "listeners", "songs")
+    table = new_run_dir(joined.sparkSession, "cube")
+    joined.groupBy(month, "level", "gender", "song_year", "user_id", "song_id").agg(F.count("*").alias("n")).write.parquet(table)
+    plays = joined.sparkSession.read.parquet(table)
+    users, songs = _distinct_in_cube(plays, "user_id", F.sum("n").alias("plays")), _distinct_in_cube(plays, "song_id")
+    same = reduce(lambda a, b: a & b, [users[c].eqNullSafe(songs[c]) for c in ("_set", *CUBE)])
+    names = F.concat_ws(",", *[F.when(users["_set"].bitwiseAND(1 << i) != 0, F.lit(c)) for i, c in enumerate(CUBE)])
+    return users.join(songs, same).select(
+        names.alias("grouping"), *[users[c] for c in CUBE], "plays", F.col("user_ids").alias("listeners"), F.col("song_ids").alias("songs"))
 
 
 def concurrent_sessions(sessions: DataFrame) -> DataFrame:

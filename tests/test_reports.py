@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from playstar.operators.constraints import enforce_not_null
 from playstar.plans.analytics import play_length_percentiles
 from playstar.plans.models import churn_prediction
 from playstar.plans.star_reports import analyst_star_join
-from playstar.plans.usage import play_cube
+from playstar.plans.usage import CUBE, play_cube
 from playstar.sources.inventory import scan_json_inferred, unexpected_event_keys
 
 LINES = [  # made-up log lines
@@ -62,6 +65,23 @@ def test_star_join_looks_for_hot_keys_in_the_fact_only(spark, monkeypatch):
     assert seen == [star["songplay"].columns] * 4  # columns of a dimension would mean that a join runs again
 
 
+def test_cube_counts_members_afresh_without_multiplying_plays(spark, capsys):
+    rnd = random.Random(4)
+    days = [dt.datetime(2018, 11, 4), dt.datetime(2018, 12, 4), None]
+    rows = [tuple(map(rnd.choice, (days, ["free", "paid", None], ["F", None], [0, 1999, None], ["u1", "u2", "u3", None], ["S1", "S2", None]))) for _ in range(150)]
+    cube = play_cube(spark.createDataFrame(rows, "start_time timestamp_ntz, level string, gender string, song_year int, user_id string, song_id string"))
+    expected = defaultdict(list)
+    for day, *others, user, song in rows:
+        values = (day and day.date().replace(day=1), *others)
+        for kept in product((False, True), repeat=4):
+            expected[",".join(c for c, k in zip(CUBE, kept) if k), *[v if k else None for v, k in zip(values, kept)]].append((user, song))
+    counts = {(*key, len(found), len({u for u, _ in found} - {None}), len({s for _, s in found} - {None})) for key, found in expected.items()}
+    got = [tuple(r) for r in cube.collect()]
+    assert len(got) == len(counts) and set(got) == counts
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out  # it would send each play through the shuffle many times
+
+
 def test_percentiles_by_nearest_rank(spark):
     lengths = [100 + k / 10 for k in range(101)]
     plays = spark.createDataFrame([("NextSong", "free", x) for x in lengths] + [("NextSong", "paid", 5.5)], "page string, level string, length double")

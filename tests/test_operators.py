@@ -137,6 +137,18 @@ def test_relative_quantiles_within_two_percent(spark):
         assert (est == 0.0) if exact == 0 else abs(est - exact) <= 0.02 * exact
 
 
+def test_pagerank_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    assert pagerank(edges.mapInPandas(count, edges.schema)).count() == made.value == 3
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "c", 1.0), ("c", "e", 1.0)]
     got = {r["node"]: r["score"] for r in pagerank(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}

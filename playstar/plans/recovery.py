@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.timeparts import epoch_ms_to_timestamp
 from playstar.operators.joins import skew_safe_join
 from playstar.plans.quality import normalized_title, unmatched_titles
+from playstar.session import new_run_dir
 
 EDITS = 2
+PARTS = EDITS + 2
 
 
 def lost_session_events(e: DataFrame) -> DataFrame:
@@ -44,35 +49,33 @@ def late_catalogue_plays(sourced_events: DataFrame, sourced_songs: DataFrame, de
     return found.select("file_path", "line_no", "song", "play_arrived", "record_arrived", "gained_rows")
 
 
-def _parts(text: Column, length: Column, k: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of the k-th of EDITS + 1 nearly equal parts."""
-    start = F.floor(length * k / (EDITS + 1))
-    return (start + 1).cast("int"), (F.floor(length * (k + 1) / (EDITS + 1)) - start).cast("int")
+def _part(text: Column, size: Column, k: Column, moved: Column) -> Column:
+    """The k-th of PARTS nearly equal parts of a text of ``size`` characters, read ``moved`` further on."""
+    start = F.floor(size * k / PARTS)
+    return F.substring(text, (start + 1 + moved).cast("int"), (F.floor(size * (k + 1) / PARTS) - start).cast("int"))
 
 
 def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     """``a``, ``b``, ``edits`` for all texts of ``left`` (``a``) and ``right`` (``b``), both distinct, that at
     most EDITS insertions, deletions and replacements of a character turn into each other.
 
-    Of the EDITS + 1 parts of ``b``, an edit can touch one each, so one part is in ``a`` unchanged, at
-    most EDITS characters off. Texts meet by such a part and the length of ``b``.
+    Of the EDITS + 2 parts of ``b``, an edit can touch one each, so two parts are in ``a`` unchanged. The
+    edits before, between and after them say how far they can have moved. Texts meet by two such parts,
+    which is half a text, and the length of ``b``.
     """
-    size_a, size_b = F.char_length("a"), F.char_length("b")
-    ends = []
-    for k in range(EDITS + 1):
-        start, size = _parts(F.col("b"), size_b, k)
-        ends.append(F.struct(F.lit(k).alias("k"), size_b.alias("size"), F.substring("b", start, size).alias("part")))
-    b = right.select("b", F.explode(F.array(*ends)).alias("key"))
-
-    keys = F.array()
-    size = size_a + F.col("more")
-    for k in range(EDITS + 1):
-        start, length = _parts(F.col("a"), size, k)
-        places = F.sequence(F.greatest(F.lit(1), start - EDITS), F.greatest(F.lit(1), start + EDITS))
-        found = F.transform(places, lambda at: F.struct(F.lit(k).alias("k"), size.alias("size"), F.substring("a", at, length).alias("part")))
-        keys = found if k == 0 else F.concat(keys, found)
-    lengths = left.select("a", F.explode(F.sequence(F.lit(-EDITS), F.lit(EDITS))).alias("more")).where(size >= 0)
-    a = lengths.select("a", F.explode(F.array_distinct(keys)).alias("key"))
+    two = list(combinations(range(PARTS), 2))
+    moves = [(more, m, n) for more, m, n in product(range(-EDITS, EDITS + 1), repeat=3) if abs(m) + abs(n - m) + abs(more + n) <= EDITS]
+
+    def keyed(texts: DataFrame, text: str, ways: list[tuple]) -> DataFrame:
+        way = F.explode(F.from_json(F.lit(json.dumps([dict(zip("ijxmn", w)) for w in ways])), "array<struct<i int, j int, x int, m int, n int>>"))
+        size = F.char_length(text) + F.col("way.x")
+        parts = [_part(F.col(text), size, F.col(f"way.{k}"), F.col(f"way.{moved}")) for k, moved in ("im", "jn")]
+        return texts.select(text, way.alias("way")).where(size >= 0).select(text, F.xxhash64("way.i", "way.j", size, *parts).alias("key"))
+
+    # Each text becomes many rows, so texts are spread wider than their size asks for.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a = keyed(left.repartition(tasks, "a"), "a", [(*ij, *move) for ij in two for move in moves])
+    b = keyed(right, "b", [(*ij, 0, 0, 0) for ij in two])
     met = a.join(b, "key").select("a", "b", F.levenshtein("a", "b", EDITS).alias("edits"))
     return met.where("edits >= 0").distinct()
 
@@ -81,7 +84,9 @@ def suggest_title_matches(e: DataFrame, s: DataFrame) -> DataFrame:
     """For each song text without a catalogue title, the titles with the fewest edits, up to two."""
     songs = unmatched_titles(e, s).select("song", "events", normalized_title(F.col("song")).alias("a"))
     titles = s.where("title is not null").select("title").distinct().withColumn("b", normalized_title(F.col("title")))
-    close = close_texts(songs.select("a").distinct(), titles.select("b").distinct())
+    table = new_run_dir(e.sparkSession, "close-titles")  # read twice below
+    close_texts(songs.select("a").distinct(), titles.select("b").distinct()).write.parquet(table)
+    close = e.sparkSession.read.parquet(table)
     fewest = close.groupBy("a").agg(F.min("edits").alias("edits"))
     found = songs.join(close.join(fewest, ["a", "edits"]), "a").join(titles, "b").select("song", "title", "edits", "events")
     players = e.where("song is not null and artist is not null").select("song", normalized_title(F.col("artist")).alias("name")).distinct()

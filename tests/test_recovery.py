@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from playstar.operators.overlap import most_overlapping
-from playstar.plans.recovery import close_texts
+from playstar.plans.recovery import close_texts, suggest_title_matches
 
 
 def plain_overlap(sets: dict[str, set], n: int, least: int) -> list[tuple]:
@@ -46,3 +46,12 @@ def test_close_texts_misses_none(spark):
     right |= {base[1:], base[2:], base[3:], base[:-2], "x" + base + "y", base[:20] + "zz" + base[20:], base[:10] + base[12:], "zzz" + base}
     got = sorted(tuple(r) for r in close_texts(spark.createDataFrame([(x,) for x in left], "a string"), spark.createDataFrame([(x,) for x in right], "b string")).collect())
     assert got == sorted((a, b, edits(a, b)) for a in left for b in right if edits(a, b) <= 2)
+
+
+def test_titles_are_compared_once(spark, capsys):
+    events = spark.createDataFrame([("Helo World", "x", 1), ("Far", "x", 1)], "song string, artist string, userId int")
+    songs = spark.createDataFrame([("Hello World", "X"), ("Hello Wrld", "y")], "title string, artist_name string")
+    found = suggest_title_matches(events, songs)
+    assert sorted(tuple(r) for r in found.collect()) == [("Helo World", "Hello World", 1, 1, True)]
+    found.explain()
+    assert "levenshtein" not in capsys.readouterr().out

@@ -4,7 +4,9 @@ Steps run one after another in one session and stop at the first failure; tables
 earlier steps stay as they are, as in the original per-statement commits. Every write
 appends, so running the ETL twice without a reset multiplies tables exactly as the original
 job did. A full refresh resets first (in a fresh generation folder) and is therefore safe to
-restart from the beginning after any interruption: the interrupted generation is never read.
+restart from the beginning after any interruption: the interrupted generation is never read. It can
+also be finished (:meth:`SongplayEtl.finish_refresh`): tables that were written as a whole stay, and
+the others are built anew in a fresh folder.
 
 Rejected input and rejected candidate rows are kept: log lines and catalogue files in the
 ``quarantine`` table, NOT NULL rejects of each star table under ``rejects/<table>``.
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playstar.operators.commits import CommitLog, new_id
 from playstar.operators.keys import assign_identity
 from playstar.operators.tables import Warehouse
 from playstar.plans import staging as stg
@@ -72,15 +75,26 @@ class SongplayEtl:
         self.spark: SparkSession = warehouse.spark
         self.strict = strict
         self.after_step = after_step or (lambda name: None)
+        self.steps = CommitLog(self.spark, f"{warehouse.root}/steps", "id string, generation string, table_name string")
+
+    def _finished(self, name: str) -> None:
+        """Note that a table of this generation is written as a whole."""
+        self.steps.commit(new_id(), self.wh.generation, name)
+        self.after_step(name)
 
     # -- schema ------------------------------------------------------------------------------
     def reset_schema(self) -> None:
         """Drop the seven tables (and the quarantine), then create them empty."""
-        for spec in ALL_TABLES + (QUARANTINE,):
+        self._start_generation(ALL_TABLES + (QUARANTINE,))
+
+    def _start_generation(self, tables: tuple[TableSpec, ...], kept: tuple[str, ...] = ()) -> None:
+        """Create ``tables`` empty in a fresh folder; those ``kept`` count as written there."""
+        for spec in tables:
             self.wh.drop_table(spec)
-        self.wh.new_generation()
+        generation, started = self.wh.new_generation(), new_id()
+        self.steps.append(self.spark.createDataFrame([(started, generation, name) for name in ("", *kept)], self.steps.schema))
         self.wh.fit(max(self.landing.log_lines.count(), self.landing.track_files.count()))
-        for spec in ALL_TABLES + (QUARANTINE,):
+        for spec in tables:
             self.wh.create_table(spec)
 
     def _rows(self, spec: TableSpec) -> int:
@@ -108,15 +122,15 @@ class SongplayEtl:
             parsed.unpersist()
 
     def load_staging_events(self) -> tuple[int, int]:
-        parsed = stg.parse_event_lines(self.landing)
+        parsed = stg.without_loaded_text(stg.parse_event_lines(self.landing), "line")
         out = self._load(STAGING_EVENTS, parsed, stg.event_rejects(parsed))
-        self.after_step(STAGING_EVENTS.name)
+        self._finished(STAGING_EVENTS.name)
         return out
 
     def load_staging_songs(self) -> tuple[int, int]:
-        parsed = stg.parse_track_files(self.landing)
+        parsed = stg.without_loaded_text(stg.parse_track_files(self.landing), "body")
         out = self._load(STAGING_SONGS, parsed, stg.song_rejects(parsed))
-        self.after_step(STAGING_SONGS.name)
+        self._finished(STAGING_SONGS.name)
         return out
 
     def load_staging(self) -> DataFrame:
@@ -130,7 +144,7 @@ class SongplayEtl:
     def _append_counted(self, spec: TableSpec, df: DataFrame) -> int:
         before = self._rows(spec)
         self.wh.append(spec, df)
-        self.after_step(spec.name)
+        self._finished(spec.name)
         return self._rows(spec) - before
 
     def next_identity(self) -> int:
@@ -163,13 +177,12 @@ class SongplayEtl:
         # Reads the fact as written, so it sees every songplay row the table holds.
         return self._append_counted(TIME, star.time_rows(self.wh.read(SONGPLAY)))
 
+    def _star_steps(self) -> list[tuple[TableSpec, Callable[[], int]]]:
+        return [(SONGPLAY, self.build_songplay), (USERS, self.build_users), (SONG, self.build_song),
+                (ARTIST, self.build_artist), (TIME, self.build_time)]
+
     def build_star(self) -> DataFrame:
-        counts = []
-        for spec, step in [(SONGPLAY, self.build_songplay), (USERS, self.build_users),
-                           (SONG, self.build_song), (ARTIST, self.build_artist),
-                           (TIME, self.build_time)]:
-            counts.append((spec.name, step()))
-        return self.spark.createDataFrame(counts, REPORT_SCHEMA)
+        return self.spark.createDataFrame([(spec.name, step()) for spec, step in self._star_steps()], REPORT_SCHEMA)
 
     # -- jobs -----------------------------------------------------------------------------------
     def table_sizes(self) -> DataFrame:
@@ -186,6 +199,25 @@ class SongplayEtl:
         self.reset_schema()
         return self.run_etl()
 
+    def finish_refresh(self) -> DataFrame:
+        """Finish the warehouse's last full refresh, which stopped part way, over the same files.
+
+        Staging is loaded again unless both of its tables and their quarantine were finished. A star
+        table that wasn't is dropped with whatever its write left, and built anew.
+        """
+        steps = self.steps.read().collect()
+        last = max(steps, default=None, key=lambda step: step.id)
+        done = {step.table_name for step in steps if step.generation == last.generation}
+        staged = {STAGING_EVENTS.name, STAGING_SONGS.name} <= done
+        if not staged or not all(self.wh.exists(name) for name in done - {""}):
+            return self.full_refresh()
+        left = [(spec, step) for spec, step in self._star_steps() if spec.name not in done]
+        if left:
+            self._start_generation(tuple(spec for spec, _ in left), tuple(sorted(done - {""})))
+        for _, step in left:
+            step()
+        return self.table_sizes()
+
 
 def refresh_from_files(spark: SparkSession, root: str, warehouse_root: str, event_prefix: str = "log_data",
                        song_prefix: str = "song_data/", path_list: str = "log_json_path.json") -> Warehouse:
@@ -197,10 +229,10 @@ def refresh_from_files(spark: SparkSession, root: str, warehouse_root: str, even
 
 def restart_full_refresh(landing: Landing, warehouse: Warehouse, stop_after: str,
                          strict: bool = False) -> DataFrame:
-    """Run a full refresh that stops after ``stop_after`` commits, then restart it.
+    """Run a full refresh that stops after the table ``stop_after`` is written, then finish it.
 
-    The restart repeats the whole refresh in a fresh generation, so no partial or doubled
-    rows from the interrupted attempt are ever read.
+    Finished tables are kept and the rest is built in a fresh folder, so no partial or doubled rows
+    from the interrupted attempt are ever read.
     """
 
     def stop(name: str) -> None:
@@ -211,4 +243,4 @@ def restart_full_refresh(landing: Landing, warehouse: Warehouse, stop_after: str
         SongplayEtl(landing, warehouse, strict, after_step=stop).full_refresh()
     except StepFailed:
         pass
-    return SongplayEtl(landing, warehouse, strict).full_refresh()
+    return SongplayEtl(landing, warehouse, strict).finish_refresh()

@@ -75,9 +75,19 @@ class LiveStar:
     def sizes(self) -> DataFrame:
         return self.spark.createDataFrame([(spec.name, self.read(spec).count()) for spec in ALL_TABLES], REPORT_SCHEMA)
 
-    def _new(self, files: DataFrame, source: str, path: str) -> DataFrame:
-        loaded = self.tables.read("loaded_files").where(F.col("source") == source).select(F.col("path").alias(path))
-        return files.join(loaded, path, "left_anti")
+    def _new(self, files: DataFrame, source: str, path: str, listed: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``files`` whose file isn't loaded yet, and these files.
+
+        The files are stored in ``listed`` before their rows are looked for. The planner then sees
+        how short the list is, and sends it to the rows instead of shuffling them.
+        """
+        loaded = self.tables.read("loaded_files")
+        found = files.select(F.lit(source).alias("source"), F.col(path).alias("path")).distinct()
+        found.join(loaded, ["source", "path"], "left_anti").write.parquet(listed)
+        new = self.spark.read.parquet(listed)
+        if self.tables.folders["loaded_files"]:
+            files = files.join(new.select(F.col("path").alias(path)), path, "left_semi")
+        return files, new
 
     def load(self, landing: Landing, before_commit=lambda: None) -> bool:
         """Load the files of ``landing`` that aren't loaded yet; false if there are none.
@@ -86,18 +96,20 @@ class LiveStar:
         """
         tables = self.tables
         tables.reload()
-        lines, tracks = self._new(landing.log_lines, "events", "file_path"), self._new(landing.track_files, "songs", "path")
-        paths = lines.select(F.lit("events").alias("source"), F.col("file_path").alias("path")).union(tracks.select(F.lit("songs"), "path")).distinct()
-        files = tables.write("loaded_files", paths)
+        parsed = new_run_dir(self.spark, "parsed")
+        lines, log_files = self._new(landing.log_lines, "events", "file_path", f"{parsed}/log_files")
+        tracks, track_files = self._new(landing.track_files, "songs", "path", f"{parsed}/track_files")
+        system, folder = file_system(self.spark, parsed)
+        files = tables.write("loaded_files", log_files.union(track_files))
         if not files:
+            system.delete(folder(parsed), True)  # made above
             return False
         new: dict[str, list[str]] = {"loaded_files": files}
 
         # Lines are parsed once, into a table of their own.
-        parsed = new_run_dir(self.spark, "parsed")
         view = Landing(lines, tracks, landing.path_files)
-        stg.parse_event_lines(view).where("not _blank").withColumn("line", F.expr("if(_reason is null, null, line)")).write.parquet(f"{parsed}/events")
-        stg.parse_track_files(view).withColumn("body", F.expr("if(_reason is null, null, body)")).write.parquet(f"{parsed}/songs")
+        stg.without_loaded_text(stg.parse_event_lines(view), "line").where("not _blank").write.parquet(f"{parsed}/events")
+        stg.without_loaded_text(stg.parse_track_files(view), "body").write.parquet(f"{parsed}/songs")
         events, songs = self.spark.read.parquet(f"{parsed}/events"), self.spark.read.parquet(f"{parsed}/songs")
         new["quarantine"] = tables.write("quarantine", stg.event_rejects(events).unionByName(stg.song_rejects(songs)))
         new[STAGING_EVENTS.name] = tables.write(STAGING_EVENTS.name, accepted(events, ["file_path", *STAGING_EVENTS.column_names]).withColumnRenamed("file_path", "event_file"))
@@ -110,7 +122,6 @@ class LiveStar:
                 new[name] = tables.write(name, found.subtract(tables.read(name)) if tables.folders[name] else found)
         before_commit()
         tables.commit({name: tables.folders[name] + folders for name, folders in new.items() if folders}, next_id=self._next_id)
-        system, folder = file_system(self.spark, parsed)
         system.delete(folder(parsed), True)  # made above; it names people
         if any(len(folders) > MOST_FOLDERS for folders in tables.folders.values()):
             tables.compact()

@@ -134,3 +134,21 @@ def test_quarantined_lines_of_a_user(spark):
     events = spark.createDataFrame([(12, "Zoë", 'O\'Hara "Z"', 1.54e12), (13, "Zoë", "Li", 1.55e12), (12, None, None, None)], "userId int, firstName string, lastName string, registration double")
     found = rejected_lines_of(spark.createDataFrame([("12",), ("x",)], "user_id string"), events, rejects)
     assert sorted(r.line_no for r in found.collect()) == [*range(len(theirs))]
+
+
+def test_lines_are_not_shuffled_to_find_new_files(spark, tmp_path, capsys):
+    """Many catalogue files are loaded; the list of new log files is still short."""
+    live = LiveStar(spark, new_run_dir(spark, "live"))
+    many = spark.range(5000).selectExpr("'songs' source", "sha2(string(id), 256) path")
+    live.tables.commit({"loaded_files": live.tables.write("loaded_files", many)})
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        stored = str(tmp_path / "lines")
+        files(spark, *LOGS).log_lines.write.parquet(stored)
+        lines, new = live._new(spark.read.parquet(stored), "events", "file_path", str(tmp_path / "new"))
+        lines.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert new.count() == len(LOGS) and lines.count() == sum(map(len, LOGS.values()))

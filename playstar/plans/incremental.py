@@ -48,7 +48,7 @@ class IncrementalEventLoad:
             return None
         batch = new_id()
         view = Landing(new_lines, landing.track_files, landing.path_files)
-        parsed = stg.parse_event_lines(view, landing.event_paths()).persist()
+        parsed = stg.without_loaded_text(stg.parse_event_lines(view, landing.event_paths()), "line").persist()
         try:
             accepted(parsed, STAGING_EVENTS.column_names).write.parquet(f"{self.root}/rows/batch={batch}")
             stg.event_rejects(parsed).write.parquet(f"{self.root}/quarantine/batch={batch}")
